@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,11 +49,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh output folder ``name-<id>`` under the shared checkpoint folder."""
+    """A fresh, not yet existing output path ``name-<id>`` under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base}/ordermill/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base}/ordermill/{name}-{uuid.uuid4().hex[:12]}"
