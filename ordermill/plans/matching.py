@@ -13,6 +13,7 @@ from ordermill.operators import amounts as A
 from ordermill.operators import intake as I
 from ordermill.operators import matching as M
 from ordermill.plans import lines as L
+from ordermill.session import materialize
 from ordermill.sources import tables
 
 
@@ -29,17 +30,28 @@ def line_catalogs(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def catalog_lines(spark: SparkSession, base_dir: str, lines: DataFrame | None = None) -> DataFrame:
-    """Seven-cell lines of documents with a catalog, with parsed and final amounts."""
+def catalog_lines(spark: SparkSession, base_dir: str, lines: DataFrame | None = None,
+                  docs: DataFrame | None = None) -> DataFrame:
+    """Seven-cell lines of documents with a catalog, with parsed and final amounts.
+
+    ``docs`` (``doc_id, catalog_id``) defaults to each document's latest upload.
+    """
     lines = lines if lines is not None else L.lines(spark, base_dir)
     seven = lines.filter(F.col("width") == 7)
-    docs = line_catalogs(spark, base_dir).select("doc_id", "catalog_id")
+    docs = docs if docs is not None else line_catalogs(spark, base_dir)
+    docs = docs.filter(F.col("catalog_id").isNotNull()).select("doc_id", "catalog_id")
     return A.coerce_amounts(A.with_parsed_amounts(seven.join(docs, "doc_id")))
 
 
-def matched_lines(spark: SparkSession, base_dir: str, lines: DataFrame | None = None) -> DataFrame:
-    """fuzzy_match lines with every line column, amounts, match and route."""
-    matched = M.match_lines(catalog_lines(spark, base_dir, lines), catalog(spark, base_dir))
+def matched_lines(spark: SparkSession, base_dir: str, lines: DataFrame | None = None,
+                  docs: DataFrame | None = None) -> DataFrame:
+    """fuzzy_match lines with every line column, amounts, match and route.
+
+    The lines are stored once before matching, since the match reads them in
+    several branches (distinct names, exact hits, bucket sizes, join back).
+    """
+    stored = materialize(catalog_lines(spark, base_dir, lines, docs), "catalog_lines")
+    matched = M.match_lines(stored, catalog(spark, base_dir))
     return matched.withColumn("route", M.route())
 
 

@@ -52,3 +52,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing output path ``name-<id>`` under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/ordermill/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` to a fresh table in the shared folder and read it back.
+
+    Cuts the lineage where a plan branches: later branches read the stored
+    rows instead of recomputing the upstream stages, and a lost executor
+    costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
