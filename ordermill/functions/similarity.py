@@ -63,41 +63,78 @@ def ratio(a: str, b: str) -> float:
 
 
 def _partial_one_way(short: str, long: str) -> float:
+    """Best ratio of ``short`` against every window of ``long`` (cut windows included).
+
+    Windows are scored in descending order of an upper bound (shared
+    characters, kept incrementally while sliding), and scoring stops once no
+    remaining window can beat the best, so the result is exact.
+    """
     ls, ll = len(short), len(long)
     if ls == 0 or ll == 0:
         return 0.0
     masks: dict = {}
+    need: dict = {}
     bit = 1
     for ch in short:
         masks[ch] = masks.get(ch, 0) | bit
+        need[ch] = need.get(ch, 0) + 1
         bit <<= 1
     full = bit - 1
-    best = 0.0
 
-    def lcs_window(start: int, stop: int) -> int:
+    windows = []  # (bound, start, stop)
+    have: dict = {}
+    shared = 0
+
+    def add(ch):
+        nonlocal shared
+        n = need.get(ch)
+        if n:
+            h = have.get(ch, 0)
+            if h < n:
+                shared += 1
+            have[ch] = h + 1
+
+    def drop(ch):
+        nonlocal shared
+        n = need.get(ch)
+        if n:
+            h = have[ch] - 1
+            have[ch] = h
+            if h < n:
+                shared -= 1
+
+    # Prefix windows long[:j] for j < ls, then full windows, sliding right.
+    for j in range(1, min(ls, ll + 1)):
+        add(long[j - 1])
+        windows.append((200.0 * shared / (ls + j), 0, j))
+    if ll >= ls:
+        add(long[ls - 1])
+        windows.append((200.0 * shared / (ls + ls), 0, ls))
+        for i in range(1, ll - ls + 1):
+            drop(long[i - 1])
+            add(long[i + ls - 1])
+            windows.append((200.0 * shared / (ls + ls), i, i + ls))
+        # Suffix windows long[i:] shorter than ls.
+        for i in range(ll - ls + 1, ll):
+            drop(long[i - 1])
+            width = ll - i
+            windows.append((200.0 * shared / (ls + width), i, ll))
+    windows.sort(key=lambda w: -w[0])
+    best = 0.0
+    for bound, start, stop in windows:
+        if bound <= best:
+            break
         v = full
         for ch in long[start:stop]:
             m = masks.get(ch)
             if m:
                 u = v & m
                 v = ((v + u) | (v - u)) & full
-        return ls - v.bit_count()
-
-    for j in range(1, ls):
-        r = 200.0 * lcs_window(0, j) / (ls + j)
-        if r > best:
-            best = r
-    for i in range(0, ll - ls + 1):
-        r = 200.0 * lcs_window(i, i + ls) / (ls + ls)
+        r = 200.0 * (ls - v.bit_count()) / (ls + stop - start)
         if r > best:
             best = r
             if best >= 100.0:
-                return best
-    for i in range(ll - ls + 1, ll):
-        width = ll - i
-        r = 200.0 * lcs_window(i, ll) / (ls + width)
-        if r > best:
-            best = r
+                break
     return best
 
 

@@ -69,7 +69,10 @@ def _bucketed(inputs: DataFrame, candidates: DataFrame, target: int):
     inputs_b = inputs.join(sizes, "catalog_id").withColumn(
         "bucket", F.pmod(F.xxhash64("input"), F.col("_nb")).cast("int")
     ).drop("_nb")
-    cands_b = candidates.join(sizes, "catalog_id").withColumn(
+    # Fresh attributes on the candidate side: both sides may derive from one table.
+    fresh = sizes.select(*[F.col(c).alias(c) for c in sizes.columns])
+    candidates = candidates.select(*[F.col(c).alias(c) for c in candidates.columns])
+    cands_b = candidates.join(fresh, "catalog_id").withColumn(
         "bucket", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
     ).drop("_nb")
     return inputs_b, cands_b
