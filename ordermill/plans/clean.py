@@ -187,3 +187,11 @@ def model_enrich(spark: SparkSession, base_dir: str, model_fn=None, model: str =
     return MD.enrich(prompts, keyed, model_fn).select(
         "prompt_hash", "doc_id", "line_pos", "task", "model", "prompt", "reply", "source"
     )
+
+
+# Reference SQL (DuckDB) stating what the text-collection query returns.
+COLLECT_TEXT_SQL = """
+SELECT doc_id, coalesce(list(raw ORDER BY text_pos, raw) FILTER (WHERE raw IS NOT NULL), []) AS texts,
+       CAST(count(raw) AS INTEGER) AS n_texts
+FROM ocr_texts GROUP BY doc_id
+"""

@@ -71,3 +71,24 @@ def failed_recognitions(spark, base_dir):
         "doc_id", "n_pages", "failed_pages",
         (F.size("failed_pages") == F.col("n_pages")).alias("all_failed"), "errors",
     )
+
+
+# Reference SQL (DuckDB) stating what the header and page queries return.
+WRITE_STAGE_WITH_META_SQL = """
+WITH u AS (
+  SELECT doc_id, page_no, f.pos AS field_pos, f.kv.key AS key, f.kv.value AS value
+  FROM doc_headers,
+       LATERAL (SELECT unnest(fields) AS kv, generate_subscripts(fields, 1) AS pos) f)
+SELECT doc_id, key, arg_max(struct_pack(v := value), (page_no, field_pos)).v AS value, arg_max(page_no, (page_no, field_pos)) AS page_no
+FROM u GROUP BY doc_id, key
+"""
+
+FAILED_RECOGNITIONS_SQL = """
+WITH p AS (
+  SELECT doc_id, page_no, bool_or(error IS NOT NULL) AS failed FROM page_scans GROUP BY ALL)
+SELECT p.doc_id, count(*) AS n_pages,
+       list_sort(list(page_no) FILTER (WHERE failed)) AS failed_pages,
+       bool_and(failed) AS all_failed,
+       (SELECT list_sort(list(DISTINCT error)) FROM page_scans s WHERE s.doc_id = p.doc_id AND error IS NOT NULL) AS errors
+FROM p GROUP BY p.doc_id HAVING bool_or(failed)
+"""

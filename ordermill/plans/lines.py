@@ -149,3 +149,26 @@ def extraction_quality_report(spark, base_dir):
         "doc_id", "n_rows", "n_empty",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
     )
+
+
+# Reference SQL (DuckDB) stating what the row queries return.
+DROP_EMPTY_ROWS_SQL = """
+SELECT doc_id, page_no, table_no, row_no, cells FROM table_rows
+WHERE len(list_filter(cells, lambda x: x IS NOT NULL)) > 0
+"""
+
+STANDARDIZE_HEADER_SQL = """
+WITH r AS (
+  SELECT * FROM table_rows WHERE len(list_filter(cells, lambda x: x IS NOT NULL)) > 0),
+d AS (
+  SELECT doc_id, max(len(cells)) AS max_width, min((page_no, table_no, row_no)) AS first_key FROM r GROUP BY doc_id),
+n AS (
+  SELECT r.*, d.max_width, d.first_key,
+         row_number() OVER (PARTITION BY r.doc_id, page_no, table_no, row_no) AS copy_no
+  FROM r JOIN d USING (doc_id))
+SELECT doc_id, page_no, table_no, row_no, CAST(len(cells) AS INTEGER) AS width,
+       cells[1] AS item_no, cells[2] AS item_code, cells[3] AS item_name, cells[4] AS quantity,
+       cells[5] AS unit, cells[6] AS unit_price, cells[7] AS price
+FROM n
+WHERE NOT (max_width >= 7 AND (page_no, table_no, row_no) = first_key AND copy_no = 1)
+"""

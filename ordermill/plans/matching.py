@@ -340,3 +340,25 @@ def group_similar_names(spark, base_dir, link_at: float = 90.0):
     return labels.join(sizes, ["catalog_id", "label"]).join(nodes, ["catalog_id", "node"]).select(
         "catalog_id", F.col("node").alias("original_input"), F.col("label").alias("group_id"), "group_size", "n_lines"
     )
+
+
+# Reference SQL (DuckDB) stating what the catalog queries return.
+DISTINCT_CATALOG_SQL = """
+SELECT catalog_id, name, min(catalog_pos) AS first_pos,
+       arg_min(struct_pack(p := product_id), catalog_pos).p AS product_id, count(*) AS n_rows
+FROM catalog_rows WHERE name IS NOT NULL GROUP BY catalog_id, name
+"""
+
+SCAN_CATALOG_SQL = """
+WITH names AS (
+  SELECT catalog_id, count(*) AS n_names, count(*) FILTER (WHERE n > 1) AS n_repeated_names
+  FROM (SELECT catalog_id, name, count(*) AS n FROM catalog_rows WHERE name IS NOT NULL GROUP BY ALL)
+  GROUP BY catalog_id)
+SELECT c.catalog_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE name IS NULL) AS n_null_names,
+       count(*) FILTER (WHERE product_id IS NULL) AS n_null_codes,
+       coalesce(any_value(n.n_names), 0) AS n_names,
+       coalesce(any_value(n.n_repeated_names), 0) AS n_repeated_names,
+       max(catalog_pos) AS max_pos
+FROM catalog_rows c LEFT JOIN names n USING (catalog_id) GROUP BY c.catalog_id
+"""
