@@ -32,6 +32,8 @@ from collections import Counter
 import numpy as np
 
 _EPS = 1e-7
+#: Longest candidate name held in the vectorised LCS matrix.
+MATRIX_WIDTH = 96
 
 
 def lcs_length(a: str, b: str) -> int:
@@ -62,6 +64,49 @@ def ratio(a: str, b: str) -> float:
     return 200.0 * lcs_length(a, b) / total
 
 
+def _partial_short(short: str, long: str) -> float:
+    """Best window ratio for a short pattern, skipping windows that cannot win.
+
+    A window whose last character (for prefix and full windows) or first
+    character (for suffix windows) does not occur in ``short`` is dominated:
+    dropping that character keeps the LCS and shortens the window, or
+    shifting the window keeps its length and cannot lose a match.  Skipping
+    such windows therefore leaves the maximum unchanged.
+    """
+    ls, ll = len(short), len(long)
+    masks: dict = {}
+    bit = 1
+    for ch in short:
+        masks[ch] = masks.get(ch, 0) | bit
+        bit <<= 1
+    full = bit - 1
+    get = masks.get
+    best = 0.0
+    starts = []
+    for j in range(1, ls):
+        if get(long[j - 1]):
+            starts.append((0, j))
+    for i in range(0, ll - ls + 1):
+        if get(long[i + ls - 1]):
+            starts.append((i, i + ls))
+    for i in range(ll - ls + 1, ll):
+        if get(long[i]):
+            starts.append((i, ll))
+    for start, stop in starts:
+        v = full
+        for ch in long[start:stop]:
+            m = get(ch)
+            if m:
+                u = v & m
+                v = ((v + u) | (v - u)) & full
+        r = 200.0 * (ls - v.bit_count()) / (ls + stop - start)
+        if r > best:
+            best = r
+            if best >= 100.0:
+                return best
+    return best
+
+
 def _partial_one_way(short: str, long: str) -> float:
     """Best ratio of ``short`` against every window of ``long`` (cut windows included).
 
@@ -72,6 +117,8 @@ def _partial_one_way(short: str, long: str) -> float:
     ls, ll = len(short), len(long)
     if ls == 0 or ll == 0:
         return 0.0
+    if ls <= 16:
+        return _partial_short(short, long)
     masks: dict = {}
     need: dict = {}
     bit = 1
@@ -252,9 +299,62 @@ class NameIndex:
         self.postings = {ch: (np.array(ix, dtype=np.int64), np.array(cn, dtype=np.float64))
                          for ch, (ix, cn) in postings.items()}
         self.token_index = {t: np.array(ix, dtype=np.int64) for t, ix in token_index.items()}
+        # Character codes of the names up to MATRIX_WIDTH characters, for the
+        # vectorised LCS; longer names are left to the bound and exact scoring.
+        self.char_id = {}
+        for name in self.names:
+            for ch in name:
+                if ch not in self.char_id:
+                    self.char_id[ch] = len(self.char_id)
+        pad = len(self.char_id)
+        rows = [i for i, p in enumerate(self.prepared) if p.length <= MATRIX_WIDTH]
+        rows.sort(key=lambda i: -self.prepared[i].length)
+        self.matrix_rows = np.array(rows, dtype=np.int64)
+        width = self.prepared[rows[0]].length if rows else 0
+        codes = np.full((len(rows), width), pad, dtype=np.int32)
+        for r, i in enumerate(rows):
+            codes[r, :len(self.names[i])] = [self.char_id[ch] for ch in self.names[i]]
+        self.codes_t = np.ascontiguousarray(codes.T)
+        lengths = np.array([self.prepared[i].length for i in rows], dtype=np.int64)
+        self.active = [int(np.count_nonzero(lengths > t)) for t in range(width)]
+        self.no_ws = self.ws == 0
+
+    def _lcs_all(self, q: Prepared) -> np.ndarray | None:
+        """LCS(q, name) for every name held in the matrix (NaN for longer names).
+
+        Bit-parallel over uint64 lanes, one lane per name; column ``t`` only
+        touches names longer than ``t``.  None when the query has more than 63
+        characters.
+        """
+        la = q.length
+        if la == 0 or la > 63:
+            return None
+        lut = np.zeros(len(self.char_id) + 1, dtype=np.uint64)
+        for i, ch in enumerate(q.text):
+            cid = self.char_id.get(ch)
+            if cid is not None:
+                lut[cid] |= np.uint64(1 << i)
+        full = np.uint64((1 << la) - 1)
+        v = np.full(len(self.matrix_rows), full, dtype=np.uint64)
+        for t, active in enumerate(self.active):
+            m = lut[self.codes_t[t, :active]]
+            head = v[:active]
+            u = head & m
+            v[:active] = ((head + u) | (head - u)) & full
+        out = np.full(self.n, np.nan)
+        out[self.matrix_rows] = la - np.bitwise_count(v).astype(np.float64)
+        return out
 
-    def upper_bounds(self, q: Prepared) -> np.ndarray:
-        """An upper bound of score(q, name) for every name, never below the true score."""
+    def bounds(self, q: Prepared) -> tuple[np.ndarray, np.ndarray]:
+        """(bound, known): an upper bound of score(q, name) for every name, and
+        where that bound is the exact score.
+
+        Every term of the score is bounded: ratio and partial by the exact LCS
+        (a window's LCS never exceeds the whole name's) where it is known, else
+        by shared characters; token terms by shared characters and tokens.  A
+        pair without white space and with length ratio below 1.5 scores
+        exactly its ratio.
+        """
         n = self.n
         shared_chars = np.zeros(n, dtype=np.float64)
         for ch, c in q.chars.items():
@@ -273,28 +373,40 @@ class NameIndex:
         hi = np.maximum(L, la)
         valid = lo > 0
         k = hi / np.where(valid, lo, 1.0)
-        m_raw = shared_chars + np.minimum(self.ws, q.ws)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            r_ub = 200.0 * np.minimum(m_raw, lo) / np.maximum(L + la, 1.0)
-            m_sort = shared_chars + np.maximum(0.0, np.minimum(len(q.tokens) - 1.0, self.ntok - 1.0))
-            qs = float(len(q.sorted_join))
-            den = qs + self.sort_len
-            ts_ub = np.where(den > 0, 200.0 * np.minimum(m_sort, np.minimum(qs, self.sort_len)) / np.maximum(den, 1.0), 0.0)
-            m_set = shared_chars + np.maximum(0.0, np.minimum(len(q.token_set) - 1.0, self.ndist - 1.0))
-            qd = float(len(q.set_join))
-            den_set = qd + self.set_len
-            set_ratio_ub = np.where(den_set > 0, 200.0 * np.minimum(m_set, np.minimum(qd, self.set_len)) / np.maximum(den_set, 1.0), 0.0)
-            tset_ub = np.where(shared_tok, 100.0, set_ratio_ub)
-            short_ub = np.maximum(r_ub, 0.95 * np.maximum(ts_ub, tset_ub))
-            mp = np.minimum(m_raw, lo)
-            p_ub = np.where(mp > 0, 200.0 * mp / np.maximum(lo + mp, 1.0), 0.0)
-            ls2 = np.minimum(qd, self.set_len)
-            mp2 = np.minimum(m_set, ls2)
-            pt_ub = np.where(shared_tok, 100.0, np.where(mp2 > 0, 200.0 * mp2 / np.maximum(ls2 + mp2, 1.0), 0.0))
-            s = np.where(k <= 8.0, 0.9, 0.6)
-            long_ub = np.maximum(r_ub, np.maximum(s * p_ub, 0.95 * s * pt_ub))
+        m_raw = np.minimum(shared_chars + np.minimum(self.ws, q.ws), lo)
+        lcs = self._lcs_all(q)
+        if lcs is not None:
+            has = ~np.isnan(lcs)
+            m_raw = np.where(has, np.nan_to_num(lcs), m_raw)
+        else:
+            has = np.zeros(n, dtype=bool)
+        ratio_ub = 200.0 * m_raw / np.maximum(L + la, 1.0)
+        p_ub = np.where(m_raw > 0, 200.0 * m_raw / np.maximum(lo + m_raw, 1.0), 0.0)
+        m_sort = shared_chars + np.maximum(0.0, np.minimum(len(q.tokens) - 1.0, self.ntok - 1.0))
+        qs = float(len(q.sorted_join))
+        den = qs + self.sort_len
+        ts_ub = np.where(den > 0, 200.0 * np.minimum(m_sort, np.minimum(qs, self.sort_len)) / np.maximum(den, 1.0), 0.0)
+        m_set = shared_chars + np.maximum(0.0, np.minimum(len(q.token_set) - 1.0, self.ndist - 1.0))
+        qd = float(len(q.set_join))
+        den_set = qd + self.set_len
+        set_ratio_ub = np.where(den_set > 0, 200.0 * np.minimum(m_set, np.minimum(qd, self.set_len)) / np.maximum(den_set, 1.0), 0.0)
+        tset_ub = np.where(shared_tok, 100.0, set_ratio_ub)
+        ls2 = np.minimum(qd, self.set_len)
+        mp2 = np.minimum(m_set, ls2)
+        pt_ub = np.where(shared_tok, 100.0, np.where(mp2 > 0, 200.0 * mp2 / np.maximum(ls2 + mp2, 1.0), 0.0))
+        s = np.where(k <= 8.0, 0.9, 0.6)
+        simple = has & self.no_ws & (q.ws == 0)
+        short_ub = np.where(simple, ratio_ub, np.maximum(ratio_ub, 0.95 * np.maximum(ts_ub, tset_ub)))
+        long_ub = np.maximum(ratio_ub, s * p_ub)
+        long_ub = np.where(simple, long_ub, np.maximum(long_ub, 0.95 * s * pt_ub))
         ub = np.where(k < 1.5, short_ub, long_ub)
-        return np.where(valid, ub, 0.0)
+        ub = np.where(valid, ub, 0.0)
+        known = simple & (k < 1.5) & valid
+        return ub, known
+
+    def upper_bounds(self, q: Prepared) -> np.ndarray:
+        """An upper bound of score(q, name) for every name, never below the true score."""
+        return self.bounds(q)[0]
 
     def top(self, query: str, k: int = 1) -> list[tuple[int, float]]:
         """The ``k`` best candidates as (position, score): score desc, then position."""
@@ -303,7 +415,7 @@ class NameIndex:
         q = Prepared(query)
         if q.length == 0:
             return [(i, 0.0) for i in range(min(k, self.n))]
-        ub = self.upper_bounds(q)
+        ub, known = self.bounds(q)
         order = np.lexsort((np.arange(self.n), -ub))
         best: list[tuple[float, int]] = []
         for pos in order:
@@ -312,7 +424,7 @@ class NameIndex:
                 worst_score, worst_pos = best[-1]
                 if bound + _EPS < worst_score:
                     break
-            sc = score_prepared(q, self.prepared[pos])
+            sc = float(bound) if known[pos] else score_prepared(q, self.prepared[pos])
             entry = (sc, int(pos))
             if len(best) < k or (sc > best[-1][0]) or (sc == best[-1][0] and pos < best[-1][1]):
                 best.append(entry)
@@ -336,10 +448,10 @@ class NameIndex:
         q = Prepared(query)
         if q.length == 0:
             return []
-        ub = self.upper_bounds(q)
+        ub, known = self.bounds(q)
         out = []
         for pos in np.nonzero(ub + _EPS >= threshold)[0]:
-            sc = score_prepared(q, self.prepared[pos])
+            sc = float(ub[pos]) if known[pos] else score_prepared(q, self.prepared[pos])
             if sc >= threshold:
                 out.append((int(pos), sc))
         return out

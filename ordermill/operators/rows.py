@@ -93,26 +93,36 @@ def with_codes(lines: DataFrame) -> DataFrame:
     return lines.select(*ROW_KEY, codes.alias("codes"), F.size(codes).alias("n_codes"))
 
 
-def _split_parts() -> list:
-    return [
-        extract_codes("item_code"),
-        tokens("item_name"),
-        tokens("quantity"),
-        tokens("unit"),
-        tokens("unit_price"),
-        tokens("price"),
+_PARTS = ["_codes", "_names", "_qtys", "_units", "_prices", "_totals"]
+
+
+def _with_parts(lines: DataFrame) -> DataFrame:
+    """Token arrays computed once per row: codes, tokens of the split columns, and
+    ``_n`` (lines the row unfolds to) and ``_multi`` (whether it is a merged row)."""
+    parts = [
+        extract_codes("item_code"), tokens("item_name"), tokens("quantity"),
+        tokens("unit"), tokens("unit_price"), tokens("price"),
     ]
+    pre = lines.select("*", *[p.alias(n) for p, n in zip(parts, _PARTS)], tokens("item_no").alias("_nos"))
+    many = [F.size(F.col(c)) > 1 for c in ("_codes", "_nos", "_qtys", "_units", "_prices", "_totals")]
+    return pre.select(
+        "*",
+        F.greatest(*[F.size(F.col(c)) for c in _PARTS]).alias("_n"),
+        ((F.col("width") == 7) & F.greatest(*many)).alias("_multi"),
+    )
 
 
 def _split_structs() -> "F.Column":
-    """Array of the sub-lines of a merged row (empty when nothing can be split)."""
-    parts = _split_parts()
-    n = F.greatest(*[F.size(p) for p in parts])
+    """Array of the sub-lines of a merged row (empty when nothing can be split).
+
+    Reads the token arrays of :func:`_with_parts`.
+    """
+    n = F.col("_n")
     positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
 
     def sub_line(i):
         item_no = F.when(n > 1, F.concat(F.col("item_no"), F.lit("-"), i.cast("string"))).otherwise(F.col("item_no"))
-        values = [F.coalesce(F.get(p, i - 1), F.lit("")) for p in parts]
+        values = [F.coalesce(F.get(F.col(p), i - 1), F.lit("")) for p in _PARTS]
         return F.struct(
             i.alias("sub_pos"),
             F.lit(7).alias("width"),
@@ -125,21 +135,24 @@ def _split_structs() -> "F.Column":
 
 def split_row(lines: DataFrame) -> DataFrame:
     """Split each merged seven-cell row into the order lines it holds."""
-    merged = lines.filter((F.col("width") == 7) & TM.is_multi_value())
+    merged = _with_parts(lines).filter(F.col("_multi"))
     exploded = merged.select(*ROW_KEY, F.inline(_split_structs()))
     return exploded.select(*ROW_KEY, "sub_pos", *LINE_COLUMNS)
 
 
-def number_lines(lines: DataFrame, order_cols=("table_no", "row_no", "sub_pos"), out: str = "line_pos") -> DataFrame:
+def number_lines(lines: DataFrame, order_cols=("table_no", "row_no", "sub_pos"), out: str = "line_pos",
+                 page_counts: DataFrame | None = None) -> DataFrame:
     """0-based position of each line in its document, in (page_no, *order_cols) order.
 
     The rank inside a page comes from a window over (doc_id, page_no); the
-    offset of each page from a running sum over per-page counts.  No window
-    ever spans a whole document's lines.
+    offset of each page from a running sum over per-page counts
+    (``doc_id, page_no, _n``; counted from ``lines`` when not given).  No
+    window ever spans a whole document's lines.
     """
     in_page = Window.partitionBy("doc_id", "page_no").orderBy(*order_cols)
     ranked = lines.withColumn("_in_page", F.row_number().over(in_page) - 1)
-    page_counts = lines.groupBy("doc_id", "page_no").agg(F.count(F.lit(1)).alias("_n"))
+    if page_counts is None:
+        page_counts = lines.groupBy("doc_id", "page_no").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("doc_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
     offsets = page_counts.select(
         "doc_id", "page_no", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
@@ -155,26 +168,30 @@ def unfold_rows(lines: DataFrame) -> DataFrame:
     """Replace merged rows by their split lines and number every line.
 
     Other rows stay as one line with ``sub_pos`` 1 whatever their width.
+    Page line counts come from each row's size before exploding.
     """
-    multi = (F.col("width") == 7) & TM.is_multi_value()
+    pre = _with_parts(lines)
     single = F.array(F.struct(
         F.lit(1).alias("sub_pos"),
         F.col("width").alias("width"),
         *[F.col(c).alias(c) for c in LINE_COLUMNS],
     ))
-    unfolded = lines.select(
+    unfolded = pre.select(
         "doc_id", "page_no", "table_no", "row_no",
-        F.inline(F.when(multi, _split_structs()).otherwise(single)),
+        F.inline(F.when(F.col("_multi"), _split_structs()).otherwise(single)),
     )
-    numbered = number_lines(unfolded)
+    counts = pre.groupBy("doc_id", "page_no").agg(
+        F.sum(F.when(F.col("_multi"), F.col("_n")).otherwise(F.lit(1))).alias("_n")
+    )
+    numbered = number_lines(unfolded, page_counts=counts)
     return numbered.select(
         "doc_id", "line_pos", "page_no", "table_no", "row_no", "sub_pos", "width", *LINE_COLUMNS
     )
 
 
-def row_class(ls: LineSchema = DEFAULT_LINE_SCHEMA) -> "F.Column":
+def row_class(ls: LineSchema = DEFAULT_LINE_SCHEMA, failed: "F.Column | None" = None) -> "F.Column":
     """First that holds: rejected (width != 7), valid, misaligned, missing, other."""
-    failed = TM.failed_columns(ls=ls)
+    failed = failed if failed is not None else TM.failed_columns(ls=ls)
     seven = F.col("width") == 7
     return (
         F.when(~seven, "rejected")
@@ -186,4 +203,6 @@ def row_class(ls: LineSchema = DEFAULT_LINE_SCHEMA) -> "F.Column":
 
 
 def classify_rows(lines: DataFrame, ls: LineSchema = DEFAULT_LINE_SCHEMA) -> DataFrame:
-    return lines.withColumn("row_class", row_class(ls))
+    """Add ``row_class``; the templates are evaluated once per line."""
+    with_failed = lines.withColumn("_failed", TM.failed_columns(ls=ls))
+    return with_failed.withColumn("row_class", row_class(ls, F.col("_failed"))).drop("_failed")

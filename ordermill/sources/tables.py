@@ -7,9 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill import schema as S
 
 
+#: Tables whose rows feed CPU-heavy text work (regular expressions, Python helpers).
+TEXT_TABLES = {"table_rows", "page_scans", "ocr_texts", "model_replies"}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read landing table ``name`` from ``base_dir`` with its declared schema."""
-    return spark.read.schema(S.TABLES[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read landing table ``name`` from ``base_dir`` with its declared schema.
+
+    A text table stored in fewer splits than the cluster has cores (one large
+    row group, say) is spread round-robin first, so the text work that follows
+    uses every core; a hot document is spread too, unlike with a key.
+    """
+    df = spark.read.schema(S.TABLES[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    if name in TEXT_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def po_files(spark: SparkSession, base_dir: str) -> DataFrame:
