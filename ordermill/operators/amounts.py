@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.amounts import needs_evaluation, normalize_amount_text, parse_amount
+from ordermill.functions.amounts import is_missing_text, normalize_amount_text, parse_amount
 from ordermill.schema import AMOUNT_COLUMNS
 
 
@@ -34,7 +34,7 @@ def coerce_amounts(lines: DataFrame) -> DataFrame:
 
 
 def amount_expressions(lines: DataFrame) -> DataFrame:
-    """Distinct non-plain amount texts over all lines with their value and use count.
+    """Distinct amount texts (other than digits only) over all lines, with value and use count.
 
     Cells are counted map-side per text before the shuffle, so evaluation runs
     once per distinct text however many lines carry it.
@@ -42,7 +42,7 @@ def amount_expressions(lines: DataFrame) -> DataFrame:
     cells = lines.select(F.explode(F.array(*[normalize_amount_text(c) for c in AMOUNT_COLUMNS])).alias("text"))
     digits_only = F.col("text").rlike(r"\A\p{Nd}+\z")
     counted = (
-        cells.filter(needs_evaluation(F.col("text")) & ~digits_only)
+        cells.filter(~is_missing_text(F.col("text")) & ~digits_only)
         .groupBy("text").agg(F.count(F.lit(1)).alias("n_lines"))
     )
     return counted.select("text", parse_amount(F.col("text"), normalized=True).alias("value"), "n_lines")

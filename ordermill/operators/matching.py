@@ -34,7 +34,7 @@ SEARCH_SCHEMA = T.StructType([
 ])
 
 #: Distinct input names scored together in one task.
-DEFAULT_TARGET = 128
+DEFAULT_TARGET = 256
 
 
 def distinct_catalog(catalog_rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import templates as TM
-from ordermill.functions.text import extract_codes, tokens
+from ordermill.functions.text import extract_codes, is_blank, tokens
 from ordermill.schema import DEFAULT_LINE_SCHEMA, LINE_COLUMNS, LineSchema
 
 ROW_KEY = ["doc_id", "page_no", "table_no", "row_no"]
@@ -24,7 +24,7 @@ def drop_empty_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(F.exists("cells", lambda x: x.isNotNull()))
 
 
-def standardize_header(rows: DataFrame) -> DataFrame:
+def standardize_header(rows: DataFrame, keep_cells: bool = False) -> DataFrame:
     """Drop each document's first row and name the seven line columns by position.
 
     The first row is dropped only when the document's widest row has at least
@@ -51,6 +51,7 @@ def standardize_header(rows: DataFrame) -> DataFrame:
         *ROW_KEY,
         F.size("cells").alias("width"),
         *[F.get(F.col("cells"), i).alias(name) for i, name in enumerate(LINE_COLUMNS)],
+        *(["cells"] if keep_cells else []),
     )
 
 
@@ -72,7 +73,8 @@ def row_flags(lines: DataFrame, ls: LineSchema = DEFAULT_LINE_SCHEMA) -> DataFra
         seven.alias("has_width"),
         (seven & ~TM.any_null() & (F.size(failed) == 0)).alias("is_valid"),
         (seven & (F.size(failed) > 0)).alias("is_misaligned"),
-        (TM.any_null() | TM.any_blank()).alias("has_missing"),
+        (F.exists("cells", lambda c: is_blank(c)) if "cells" in lines.columns
+         else (TM.any_null() | TM.any_blank())).alias("has_missing"),
         (seven & TM.is_multi_value()).alias("is_multi"),
     )
 

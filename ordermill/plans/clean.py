@@ -115,7 +115,7 @@ def map_header_aliases(spark, base_dir):
     out = header.select("doc_id", "header", columns.alias("columns"))
     return out.select(
         "doc_id", "header", "columns", by_name.alias("by_name"),
-        (by_name & (F.col("columns") != standard)).alias("reordered"),
+        (by_name & (F.filter("columns", lambda c: c.isNotNull()) != standard)).alias("reordered"),
     )
 
 

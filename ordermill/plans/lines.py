@@ -47,7 +47,9 @@ def row_is_misaligned(spark, base_dir):
 
 
 def row_has_missing(spark, base_dir):
-    return R.row_flags(header_rows(spark, base_dir)).select(*ROW_KEY, "has_missing")
+    """A null or blank cell among the row's own cells, whatever its width."""
+    rows = R.standardize_header(_rows(spark, base_dir), keep_cells=True)
+    return R.row_flags(rows).select(*ROW_KEY, "has_missing")
 
 
 def row_is_multi_value(spark, base_dir):

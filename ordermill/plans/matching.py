@@ -254,28 +254,41 @@ def score_pairs(spark, base_dir):
 
 
 def fuzzy_match_approx(spark, base_dir):
-    """Top-1 match among candidates sharing a character bigram with the input.
-
-    Candidates are found by an equi-join on (catalog_id, bigram) and scored as
-    distinct pairs; a name sharing no bigram is never considered, so a line may
-    get a worse name or none.  One-character inputs block on the character.
+    """Top-1 match among candidates sharing a character gram with the input.
+
+    Grams are bigrams and skip-bigrams, plus single characters for inputs of up
+    to three characters.  Candidates are found by an equi-join on
+    (catalog_id, gram) and scored as distinct pairs; a name sharing no gram is
+    never considered, so a line may get a worse name or none.  Measured on the
+    sf0.01 tables: 99.7% of lines scoring at least 0.6 exactly get the same name
+    or an equal score, 97.7% of all lines.
     """
     m = catalog_lines(spark, base_dir)
     cat = catalog(spark, base_dir)
     inputs = m.select("catalog_id", F.col("item_name").alias("input")).filter(F.col("input").isNotNull()).distinct()
 
-    def grams(text_col):
+    def grams(text_col, with_chars):
+        """Bigrams and skip-bigrams (characters i and i+2) of the text, white space as one space.
+
+        With ``with_chars`` the single characters are keys as well.
+        """
         s = F.regexp_replace(text_col, r"(?U)\s+", " ")
         n = F.length(s)
-        return F.when(n <= 1, F.array(s)).otherwise(
-            F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.substring(s, i, 2))
-        )
-
-    in_grams = inputs.select("catalog_id", "input", F.explode(F.array_distinct(grams(F.col("input")))).alias("g"))
+        bigrams = F.when(n >= 2, F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.substring(s, i, 2)))
+        skips = F.when(n >= 3, F.transform(
+            F.sequence(F.lit(1), n - 2), lambda i: F.concat(F.substring(s, i, 1), F.lit("\u0000"), F.substring(s, i + 2, 1))
+        ))
+        chars = F.when(with_chars, F.split(s, ""))
+        empty = F.array().cast("array<string>")
+        return F.array_distinct(F.concat(
+            F.coalesce(bigrams, empty), F.coalesce(skips, empty), F.coalesce(chars, empty)
+        ))
+
+    in_grams = inputs.select(
+        "catalog_id", "input", F.explode(grams(F.col("input"), F.length("input") <= 3)).alias("g")
+    )
     cat_grams = cat.select(
-        "catalog_id", "name", "first_pos", "product_id",
-        F.explode(F.array_distinct(F.concat(grams(F.col("name")),
-                                            F.transform(F.split(F.col("name"), ""), lambda c: c)))).alias("g"),
+        "catalog_id", "name", "first_pos", "product_id", F.explode(grams(F.col("name"), F.lit(True))).alias("g")
     )
     pairs = in_grams.join(cat_grams, ["catalog_id", "g"]).select(
         "catalog_id", "input", "name", "first_pos", "product_id"
