@@ -14,7 +14,7 @@ from ordermill.operators import rows as R
 from ordermill.operators import textlines as TL
 from ordermill.operators.intake import ingest
 from ordermill.schema import LINE_COLUMNS
-from ordermill.session import work_dir
+from ordermill.session import materialize, work_dir
 from ordermill.sources import tables
 
 #: Header labels (white space removed, Latin lower-cased) naming each line column.
@@ -60,8 +60,11 @@ def clean_lines(repaired: DataFrame) -> DataFrame:
 
 
 def write_clean_stage(rows: DataFrame, docs: DataFrame, catalog_rows: DataFrame, out_dir: str) -> DataFrame:
-    """Clean a rows stage: write clean lines, rejects (width != 7) and class counts."""
-    classified = classified_lines(rows)
+    """Clean a rows stage: write clean lines, rejects (width != 7) and class counts.
+
+    The classified lines feed all three outputs, so they are stored once first.
+    """
+    classified = materialize(classified_lines(rows), "classified_lines")
     classified.filter(F.col("width") != 7).select(
         "doc_id", "line_pos", "page_no", "table_no", "row_no", "width", *LINE_COLUMNS
     ).write.parquet(f"{out_dir}/rejects")
