@@ -375,3 +375,37 @@ SELECT c.catalog_id, count(*) AS n_rows,
        max(catalog_pos) AS max_pos
 FROM catalog_rows c LEFT JOIN names n USING (catalog_id) GROUP BY c.catalog_id
 """
+
+
+def code_conflicts(matched: DataFrame, catalog_rows: DataFrame) -> DataFrame:
+    """Matched lines whose written product code belongs to other catalog names.
+
+    The written code (the whole cell, a capital letter and six digits) is
+    looked up in the line's catalog; a line conflicts when the code is known
+    there and none of the code's names is the matched name.  ``code_name`` is
+    the name on the code's first catalog row and ``code_name_score`` how well
+    the written name scores against it, so a reviewer sees at once whether the
+    code or the name match is the better reading.
+    """
+    codes = catalog_rows.filter(F.col("product_id").isNotNull() & F.col("name").isNotNull()).groupBy(
+        "catalog_id", F.col("product_id").alias("item_code")
+    ).agg(
+        F.min_by("name", "catalog_pos").alias("code_name"),
+        F.collect_set("name").alias("_code_names"),
+    )
+    written = matched.filter(F.col("item_code").rlike(r"\A[A-Z][0-9]{6}\z"))
+    joined = written.join(codes, ["catalog_id", "item_code"])
+    conflicts = joined.filter(
+        F.col("matched_name").isNull() | ~F.array_contains(F.col("_code_names"), F.col("matched_name"))
+    )
+    scored = conflicts.withColumn("_s", _score_pairs_udf(F.coalesce("item_name", F.lit("")), "code_name"))
+    return scored.select(
+        "doc_id", "line_pos", "catalog_id", "item_code", "code_name",
+        F.col("item_name").alias("original_input"), "matched_name", "product_id", "match_score",
+        F.col("_s.match_score").alias("code_name_score"),
+    )
+
+
+def code_match_conflicts(spark, base_dir):
+    """Lines whose written code names a different catalog product than the name match chose."""
+    return code_conflicts(matched_lines(spark, base_dir), tables.catalog_rows(spark, base_dir))

@@ -45,3 +45,24 @@ def test_result_does_not_depend_on_partitioning(spark):
 def test_route_thresholds(spark):
     df = spark.createDataFrame([(0.6,), (0.61,), (0.8,), (0.0,)], "match_score double")
     assert [r[0] for r in df.select(M.route()).collect()] == ["review", "accepted", "accepted", "review"]
+
+
+def test_code_conflicts_flags_only_disagreeing_codes(spark):
+    from ordermill.plans.matching import code_conflicts
+
+    catalog_rows = spark.createDataFrame(
+        [("C", 0, "A000001", "白菜"), ("C", 1, "A000002", "豆干"), ("C", 2, "A000002", "豆干絲")], CATALOG_ROWS
+    )
+    matched = spark.createDataFrame(
+        [
+            ("D", 0, "C", "A000001", "白菜", "白菜", "A000001", 1.0),
+            ("D", 1, "C", "A000001", "豆干", "豆干", "A000002", 1.0),
+            ("D", 2, "C", "A000002", "豆干絲", "豆干絲", "A000002", 1.0),
+            ("D", 3, "C", "Z999999", "豆干", "豆干", "A000002", 1.0),
+            ("D", 4, "C", "a000001", "豆干", "豆干", "A000002", 1.0),
+        ],
+        "doc_id string, line_pos int, catalog_id string, item_code string, item_name string, "
+        "matched_name string, product_id string, match_score double",
+    )
+    out = code_conflicts(matched, catalog_rows).collect()
+    assert [(r.line_pos, r.code_name, r.code_name_score) for r in out] == [(1, "白菜", 0.0)]
