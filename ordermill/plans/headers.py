@@ -92,3 +92,33 @@ SELECT p.doc_id, count(*) AS n_pages,
        (SELECT list_sort(list(DISTINCT error)) FROM page_scans s WHERE s.doc_id = p.doc_id AND error IS NOT NULL) AS errors
 FROM p GROUP BY p.doc_id HAVING bool_or(failed)
 """
+
+_STRIP = r"regexp_replace({x}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')"
+
+TEXTS_OUTSIDE_TABLE_SQL = """
+WITH t AS (
+  SELECT row_number() OVER () AS rid, doc_id, page_no, texts, coalesce(tables[1].texts, []) AS first_texts
+  FROM page_scans WHERE texts IS NOT NULL),
+e AS (SELECT rid, unnest(texts) AS x, generate_subscripts(texts, 1) AS pos FROM t),
+k AS (
+  SELECT e.rid, e.x, min(e.pos) AS pos FROM e JOIN t USING (rid)
+  WHERE e.x IS NOT NULL AND NOT list_contains(t.first_texts, e.x) GROUP BY e.rid, e.x)
+SELECT t.doc_id, t.page_no, coalesce((SELECT list(x ORDER BY pos) FROM k WHERE k.rid = t.rid), []) AS outside
+FROM t
+"""
+
+EXTRACT_HEADER_FIELDS_SQL = f"""
+WITH o AS ({TEXTS_OUTSIDE_TABLE_SQL}),
+e AS (SELECT doc_id, page_no, unnest(outside) AS text, generate_subscripts(outside, 1) - 1 AS text_pos FROM o)
+SELECT doc_id, page_no, CAST(text_pos AS INTEGER) AS text_pos,
+       {_STRIP.format(x="substr(text, 1, strpos(text, ':') - 1)")} AS key,
+       {_STRIP.format(x="substr(text, strpos(text, ':') + 1)")} AS value
+FROM e WHERE strpos(text, ':') > 0
+"""
+
+MERGE_HEADER_FIELDS_SQL = f"""
+WITH f AS ({EXTRACT_HEADER_FIELDS_SQL})
+SELECT doc_id, key, arg_max(struct_pack(v := value), (page_no, text_pos)).v AS value,
+       arg_max(page_no, (page_no, text_pos)) AS page_no
+FROM f GROUP BY doc_id, key
+"""

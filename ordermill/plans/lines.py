@@ -174,3 +174,8 @@ SELECT doc_id, page_no, table_no, row_no, CAST(len(cells) AS INTEGER) AS width,
 FROM n
 WHERE NOT (max_width >= 7 AND (page_no, table_no, row_no) = first_key AND copy_no = 1)
 """
+
+ROW_HAS_WIDTH_SQL = f"""
+SELECT doc_id, page_no, table_no, row_no, width, width = 7 AS has_width
+FROM ({STANDARDIZE_HEADER_SQL})
+"""
