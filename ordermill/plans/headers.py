@@ -122,3 +122,42 @@ SELECT doc_id, key, arg_max(struct_pack(v := value), (page_no, text_pos)).v AS v
        arg_max(page_no, (page_no, text_pos)) AS page_no
 FROM f GROUP BY doc_id, key
 """
+
+
+def _first_present_sql(keys, strip):
+    parts = []
+    for k in keys:
+        value = f"max(value) FILTER (WHERE key = '{k}')"
+        parts.append(f"WHEN bool_or(key = '{k}') THEN {_STRIP.format(x=value) if strip else value}")
+    return "CASE " + " ".join(parts) + " END"
+
+
+NORMALIZE_ORDER_META_SQL = f"""
+WITH m AS ({WRITE_STAGE_WITH_META_SQL}),
+t AS (SELECT doc_id, {_STRIP.format(x="key")} AS key, value, page_no FROM m),
+b AS (
+  SELECT doc_id, key, arg_max(struct_pack(v := value), (page_no, value)).v AS value
+  FROM t WHERE key IN ('請款對象', '客戶名稱', '收件者', '訂單日期', '下單日期', '狀態', '訂單狀態')
+  GROUP BY doc_id, key),
+w AS (
+  SELECT doc_id,
+         {_first_present_sql(["請款對象", "客戶名稱", "收件者"], True)} AS customer_name,
+         {_first_present_sql(["訂單日期", "下單日期"], False)} AS raw_date,
+         {_first_present_sql(["狀態", "訂單狀態"], True)} AS status_raw
+  FROM b GROUP BY doc_id),
+d AS (SELECT DISTINCT doc_id FROM doc_headers),
+p AS (
+  SELECT d.doc_id, w.customer_name, w.raw_date, w.status_raw,
+         CASE WHEN regexp_matches(w.raw_date, '^[0-9]{{4}}-')
+              THEN regexp_extract(w.raw_date, '^([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})(\\s|$)', ['y', 'm', 'd'])
+              ELSE regexp_extract(w.raw_date, '^([0-9]{{4}})/([0-9]{{1,2}})/([0-9]{{1,2}})(\\s|$)', ['y', 'm', 'd'])
+         END AS ymd,
+         regexp_matches(w.raw_date, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}(\\s|$)')
+           OR regexp_matches(w.raw_date, '^[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}(\\s|$)') AS dated
+  FROM d LEFT JOIN w USING (doc_id))
+SELECT doc_id, customer_name, raw_date,
+       CASE WHEN dated THEN CAST(try_strptime(ymd.y || '-' || ymd.m || '-' || ymd.d, '%Y-%m-%d') AS DATE) END AS order_date,
+       CASE WHEN status_raw IN ('已完成', '處理中', '已結清') THEN 'completed'
+            WHEN status_raw IN ('進行中', '待處理', '未結清') THEN 'pending' END AS status
+FROM p
+"""

@@ -24,6 +24,7 @@ CASES = [
     (headers.texts_outside_table, headers.TEXTS_OUTSIDE_TABLE_SQL),
     (headers.extract_header_fields, headers.EXTRACT_HEADER_FIELDS_SQL),
     (headers.merge_header_fields, headers.MERGE_HEADER_FIELDS_SQL),
+    (headers.normalize_order_meta, headers.NORMALIZE_ORDER_META_SQL),
 ]
 
 
