@@ -36,7 +36,9 @@ def standardize_header(rows: DataFrame, keep_cells: bool = False) -> DataFrame:
         F.min(F.struct("page_no", "table_no", "row_no")).alias("_first"),
         F.max(F.size("cells")).alias("_max_width"),
     )
-    in_page = Window.partitionBy("doc_id", "page_no").orderBy("table_no", "row_no")
+    # Rows sharing a position are ordered by their content, so the result
+    # never depends on arrival order.
+    in_page = Window.partitionBy("doc_id", "page_no").orderBy("table_no", "row_no", F.to_json("cells"))
     marked = (
         rows.join(per_doc, "doc_id")
         .withColumn("_page_rank", F.row_number().over(in_page))
@@ -146,12 +148,14 @@ def number_lines(lines: DataFrame, order_cols=("table_no", "row_no", "sub_pos"),
                  page_counts: DataFrame | None = None) -> DataFrame:
     """0-based position of each line in its document, in (page_no, *order_cols) order.
 
-    The rank inside a page comes from a window over (doc_id, page_no); the
+    Lines at the same position are ordered by their values.  The rank inside
+    a page comes from a window over (doc_id, page_no); the
     offset of each page from a running sum over per-page counts
     (``doc_id, page_no, _n``; counted from ``lines`` when not given).  No
     window ever spans a whole document's lines.
     """
-    in_page = Window.partitionBy("doc_id", "page_no").orderBy(*order_cols)
+    ties = [F.to_json(F.array(*[F.col(c) for c in LINE_COLUMNS]))] if set(LINE_COLUMNS) <= set(lines.columns) else []
+    in_page = Window.partitionBy("doc_id", "page_no").orderBy(*order_cols, *ties)
     ranked = lines.withColumn("_in_page", F.row_number().over(in_page) - 1)
     if page_counts is None:
         page_counts = lines.groupBy("doc_id", "page_no").agg(F.count(F.lit(1)).alias("_n"))

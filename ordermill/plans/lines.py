@@ -166,7 +166,7 @@ d AS (
   SELECT doc_id, max(len(cells)) AS max_width, min((page_no, table_no, row_no)) AS first_key FROM r GROUP BY doc_id),
 n AS (
   SELECT r.*, d.max_width, d.first_key,
-         row_number() OVER (PARTITION BY r.doc_id, page_no, table_no, row_no) AS copy_no
+         row_number() OVER (PARTITION BY r.doc_id, page_no, table_no, row_no ORDER BY to_json(cells)) AS copy_no
   FROM r JOIN d USING (doc_id))
 SELECT doc_id, page_no, table_no, row_no, CAST(len(cells) AS INTEGER) AS width,
        cells[1] AS item_no, cells[2] AS item_code, cells[3] AS item_name, cells[4] AS quantity,
@@ -179,3 +179,36 @@ ROW_HAS_WIDTH_SQL = f"""
 SELECT doc_id, page_no, table_no, row_no, width, width = 7 AS has_width
 FROM ({STANDARDIZE_HEADER_SQL})
 """
+
+_TOKENS_SQL = r"regexp_extract_all(coalesce({c}, ''), '[^\s\pZ]+')"
+
+UNFOLD_ROWS_SQL = f"""
+WITH s AS ({STANDARDIZE_HEADER_SQL}),
+p AS (
+  SELECT *,
+         regexp_extract_all(coalesce(item_code, ''), '[A-Z][0-9]{{6}}') AS codes,
+         {_TOKENS_SQL.format(c="item_name")} AS names, {_TOKENS_SQL.format(c="quantity")} AS qtys,
+         {_TOKENS_SQL.format(c="unit")} AS units, {_TOKENS_SQL.format(c="unit_price")} AS prices,
+         {_TOKENS_SQL.format(c="price")} AS totals, {_TOKENS_SQL.format(c="item_no")} AS nos
+  FROM s),
+q AS (
+  SELECT *, greatest(len(codes), len(names), len(qtys), len(units), len(prices), len(totals)) AS n,
+         width = 7 AND (len(codes) > 1 OR len(nos) > 1 OR len(qtys) > 1 OR len(units) > 1
+                        OR len(prices) > 1 OR len(totals) > 1) AS multi
+  FROM p),
+u AS (
+  SELECT doc_id, page_no, table_no, row_no, 1 AS sub_pos, width,
+         item_no, item_code, item_name, quantity, unit, unit_price, price
+  FROM q WHERE NOT multi
+  UNION ALL
+  SELECT doc_id, page_no, table_no, row_no, CAST(i AS INTEGER) AS sub_pos, 7 AS width,
+         CASE WHEN n > 1 THEN item_no || '-' || i ELSE item_no END,
+         coalesce(codes[i], ''), coalesce(names[i], ''), coalesce(qtys[i], ''), coalesce(units[i], ''),
+         coalesce(prices[i], ''), coalesce(totals[i], '')
+  FROM q, range(1, n + 1) AS r(i) WHERE multi)
+SELECT doc_id,
+       CAST(row_number() OVER (PARTITION BY doc_id ORDER BY page_no, table_no, row_no, sub_pos,
+            to_json([item_no, item_code, item_name, quantity, unit, unit_price, price])) - 1 AS INTEGER) AS line_pos,
+       page_no, table_no, row_no, sub_pos, width, item_no, item_code, item_name, quantity, unit, unit_price, price
+FROM u
+"""

@@ -21,6 +21,7 @@ CASES = [
     (lines.drop_empty_rows, lines.DROP_EMPTY_ROWS_SQL),
     (lines.standardize_header, lines.STANDARDIZE_HEADER_SQL),
     (lines.row_has_width, lines.ROW_HAS_WIDTH_SQL),
+    (lines.unfold_rows, lines.UNFOLD_ROWS_SQL),
     (headers.texts_outside_table, headers.TEXTS_OUTSIDE_TABLE_SQL),
     (headers.extract_header_fields, headers.EXTRACT_HEADER_FIELDS_SQL),
     (headers.merge_header_fields, headers.MERGE_HEADER_FIELDS_SQL),
