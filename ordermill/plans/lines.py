@@ -212,3 +212,36 @@ SELECT doc_id,
        page_no, table_no, row_no, sub_pos, width, item_no, item_code, item_name, quantity, unit, unit_price, price
 FROM u
 """
+
+_AMOUNT_OK = r"(regexp_matches({c}, '^\p{{Nd}}*\.?\p{{Nd}}*$') AND regexp_matches({c}, '\p{{Nd}}'))"
+_FAILS = {
+    "item_no": r"NOT regexp_matches(item_no, '^\p{Nd}{1,4}$')",
+    "item_code": r"NOT regexp_matches(item_code, '\pL')",
+    "item_name": r"NOT regexp_matches(item_name, '[\x{4e00}-\x{9fff}]')",
+    "quantity": "NOT " + _AMOUNT_OK.format(c="quantity"),
+    "unit": "length(unit) > 4",
+    "unit_price": "NOT " + _AMOUNT_OK.format(c="unit_price"),
+    "price": "NOT " + _AMOUNT_OK.format(c="price"),
+}
+_FAILED_LIST = ("list_filter([" + ", ".join(
+    f"CASE WHEN {c} IS NOT NULL AND {cond} THEN '{c}' END" for c, cond in _FAILS.items()
+) + "], lambda x: x IS NOT NULL)")
+_COLS = ["item_no", "item_code", "item_name", "quantity", "unit", "unit_price", "price"]
+_ANY_NULL = " OR ".join(f"{c} IS NULL" for c in _COLS)
+_ANY_BLANK = " OR ".join(rf"NOT coalesce(regexp_matches({c}, '[^\s\pZ]'), false)" for c in _COLS)
+
+VALIDATE_CELLS_SQL = f"""
+SELECT doc_id, page_no, table_no, row_no, {_FAILED_LIST} AS failed_columns,
+       CAST(len({_FAILED_LIST}) AS INTEGER) AS n_failed
+FROM ({STANDARDIZE_HEADER_SQL}) WHERE width = 7
+"""
+
+CLASSIFY_ROWS_SQL = f"""
+SELECT doc_id, line_pos,
+       CASE WHEN width <> 7 THEN 'rejected'
+            WHEN NOT ({_ANY_NULL}) AND len({_FAILED_LIST}) = 0 THEN 'valid'
+            WHEN len({_FAILED_LIST}) > 0 THEN 'misaligned'
+            WHEN {_ANY_NULL} OR {_ANY_BLANK} THEN 'missing'
+            ELSE 'other' END AS row_class
+FROM ({UNFOLD_ROWS_SQL})
+"""

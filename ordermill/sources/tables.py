@@ -20,8 +20,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """
     df = spark.read.schema(S.TABLES[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     if name in TEXT_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:  # sessions without RDD access keep the scan as it is
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df
 

@@ -22,6 +22,8 @@ CASES = [
     (lines.standardize_header, lines.STANDARDIZE_HEADER_SQL),
     (lines.row_has_width, lines.ROW_HAS_WIDTH_SQL),
     (lines.unfold_rows, lines.UNFOLD_ROWS_SQL),
+    (lines.validate_cells, lines.VALIDATE_CELLS_SQL),
+    (lines.classify_rows, lines.CLASSIFY_ROWS_SQL),
     (headers.texts_outside_table, headers.TEXTS_OUTSIDE_TABLE_SQL),
     (headers.extract_header_fields, headers.EXTRACT_HEADER_FIELDS_SQL),
     (headers.merge_header_fields, headers.MERGE_HEADER_FIELDS_SQL),
