@@ -143,18 +143,19 @@ def best_matches(inputs: DataFrame, candidates: DataFrame, target: int = DEFAULT
 
 
 def match_lines(lines: DataFrame, catalog: DataFrame, flag_below: float = 80.0,
-                target: int = DEFAULT_TARGET) -> DataFrame:
-    """Match each line's ``item_name`` to its ``catalog_id``'s best distinct name.
+                target: int = DEFAULT_TARGET, match_on: str = "item_name") -> DataFrame:
+    """Match each line's ``match_on`` text (``item_name`` by default) to its
+    ``catalog_id``'s best distinct name.
 
-    ``lines`` needs ``doc_id, line_pos, catalog_id, item_name``; ``catalog`` is
-    :func:`distinct_catalog` output.  A null name, or a catalog without names,
-    gives a null match with score 0.0, flagged for review.
+    ``lines`` needs ``doc_id, line_pos, catalog_id`` and the text column;
+    ``catalog`` is :func:`distinct_catalog` output.  A null text, or a catalog
+    without names, gives a null match with score 0.0, flagged for review.
     """
-    inputs = lines.select("catalog_id", F.col("item_name").alias("input"))
+    inputs = lines.select("catalog_id", F.col(match_on).alias("input"))
     best = best_matches(inputs, candidates_of(catalog), target=target).select(
-        "catalog_id", F.col("input").alias("item_name"), "matched_name", "product_id", "score", "match_score"
+        "catalog_id", F.col("input").alias(match_on), "matched_name", "product_id", "score", "match_score"
     )
-    joined = lines.join(best, ["catalog_id", "item_name"], "left")
+    joined = lines.join(best, ["catalog_id", match_on], "left")
     return joined.select(
         *[c for c in lines.columns],
         "matched_name", "product_id",

@@ -409,3 +409,22 @@ def code_conflicts(matched: DataFrame, catalog_rows: DataFrame) -> DataFrame:
 def code_match_conflicts(spark, base_dir):
     """Lines whose written code names a different catalog product than the name match chose."""
     return code_conflicts(matched_lines(spark, base_dir), tables.catalog_rows(spark, base_dir))
+
+
+def fuzzy_match_with_synonyms(spark, base_dir):
+    """fuzzy_match after replacing written names by their canonical spelling.
+
+    Names are trimmed and looked up in the caller's alias table
+    (``name_synonyms``) first, so variant characters and synonyms match their
+    catalog spelling; ``original_input`` stays the written name, ``normalized_name``
+    is what was matched.  Compare with ``fuzzy_match`` to see what the alias
+    table gains.
+    """
+    lines = catalog_lines(spark, base_dir)
+    normalized = normalized_lines(lines, tables.name_synonyms(spark, base_dir))
+    stored = materialize(normalized, "normalized_lines")
+    matched = M.match_lines(stored, catalog(spark, base_dir), match_on="normalized_name")
+    return matched.select(
+        "doc_id", "line_pos", "catalog_id", F.col("item_name").alias("original_input"), "normalized_name",
+        "replaced", "matched_name", "product_id", "match_score", "needs_review",
+    )
