@@ -192,7 +192,7 @@ def model_enrich(spark: SparkSession, base_dir: str, model_fn=None, model: str =
     )
 
 
-# Reference SQL (DuckDB) stating what the text-collection query returns.
+# DuckDB statements of what the text-collection query returns.
 COLLECT_TEXT_SQL = """
 SELECT doc_id, coalesce(list(raw ORDER BY text_pos, raw) FILTER (WHERE raw IS NOT NULL), []) AS texts,
        CAST(count(raw) AS INTEGER) AS n_texts

@@ -73,7 +73,7 @@ def failed_recognitions(spark, base_dir):
     )
 
 
-# Reference SQL (DuckDB) stating what the header and page queries return.
+# DuckDB statements of what the header and page queries return.
 WRITE_STAGE_WITH_META_SQL = """
 WITH u AS (
   SELECT doc_id, page_no, f.pos AS field_pos, f.kv.key AS key, f.kv.value AS value

@@ -47,7 +47,7 @@ def ingest_po_files(spark, base_dir):
     return write_ingest(tables.po_files(spark, base_dir), out)
 
 
-# Reference SQL (DuckDB, tables as views) stating what the intake queries return.
+# DuckDB statements (tables as views) of what the intake queries return.
 _NOT_BLANK = r"coalesce(regexp_matches(path, '[^\s\pZ]'), false)"
 _TYPE_OK = "coalesce(content_type IN ('application/pdf', 'image/png', 'image/jpeg', 'image/jpg'), false)"
 _MODE = ("CASE WHEN path LIKE '%pdf%' THEN 'pdf' WHEN path LIKE '%jpg%' OR path LIKE '%png%' "

@@ -153,7 +153,7 @@ def extraction_quality_report(spark, base_dir):
     )
 
 
-# Reference SQL (DuckDB) stating what the row queries return.
+# DuckDB statements of what the row queries return.
 DROP_EMPTY_ROWS_SQL = """
 SELECT doc_id, page_no, table_no, row_no, cells FROM table_rows
 WHERE len(list_filter(cells, lambda x: x IS NOT NULL)) > 0

@@ -355,7 +355,7 @@ def group_similar_names(spark, base_dir, link_at: float = 90.0):
     )
 
 
-# Reference SQL (DuckDB) stating what the catalog queries return.
+# DuckDB statements of what the catalog queries return.
 DISTINCT_CATALOG_SQL = """
 SELECT catalog_id, name, min(catalog_pos) AS first_pos,
        arg_min(struct_pack(p := product_id), catalog_pos).p AS product_id, count(*) AS n_rows

@@ -1,4 +1,4 @@
-"""Queries against their reference SQL at two scales and on the odd-rows tables."""
+"""Queries against DuckDB statements of their results, at two scales and on the odd-rows tables."""
 
 import os
 
@@ -33,6 +33,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, data_root, scale, query, sql):
+def test_query_matches_its_sql_statement(spark, data_root, scale, query, sql):
     base = os.path.join(data_root, scale)
     assert_same(query(spark, base), base, sql)
