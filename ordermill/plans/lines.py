@@ -245,3 +245,54 @@ SELECT doc_id, line_pos,
             ELSE 'other' END AS row_class
 FROM ({UNFOLD_ROWS_SQL})
 """
+
+_ROWS_SQL = f"({STANDARDIZE_HEADER_SQL})"
+_KEY_SQL = "doc_id, page_no, table_no, row_no"
+
+TOKENS_SQL = f"""
+SELECT {_KEY_SQL}, {_TOKENS_SQL.format(c="item_name")} AS name_tokens,
+       {_TOKENS_SQL.format(c="quantity")} AS quantity_tokens, {_TOKENS_SQL.format(c="unit")} AS unit_tokens,
+       {_TOKENS_SQL.format(c="unit_price")} AS unit_price_tokens, {_TOKENS_SQL.format(c="price")} AS price_tokens
+FROM {_ROWS_SQL}
+"""
+
+EXTRACT_CODES_SQL = f"""
+SELECT {_KEY_SQL}, regexp_extract_all(coalesce(item_code, ''), '[A-Z][0-9]{{6}}') AS codes,
+       CAST(len(regexp_extract_all(coalesce(item_code, ''), '[A-Z][0-9]{{6}}')) AS INTEGER) AS n_codes
+FROM {_ROWS_SQL}
+"""
+
+_MULTI_SQL = ("(len(regexp_extract_all(coalesce(item_code, ''), '[A-Z][0-9]{6}')) > 1 OR "
+              + " OR ".join(f"len({_TOKENS_SQL.format(c=c)}) > 1"
+                            for c in ["item_no", "quantity", "unit", "unit_price", "price"]) + ")")
+
+ROW_IS_MULTI_VALUE_SQL = f"SELECT {_KEY_SQL}, {_MULTI_SQL} AS is_multi FROM {_ROWS_SQL} WHERE width = 7"
+
+ROW_IS_VALID_SQL = f"""
+SELECT {_KEY_SQL}, width = 7 AND NOT ({_ANY_NULL}) AND len({_FAILED_LIST}) = 0 AS is_valid FROM {_ROWS_SQL}
+"""
+
+ROW_IS_MISALIGNED_SQL = f"SELECT {_KEY_SQL}, width = 7 AND len({_FAILED_LIST}) > 0 AS is_misaligned FROM {_ROWS_SQL}"
+
+SPLIT_ROW_SQL = f"""
+WITH q AS (
+  SELECT *, greatest(len(codes), len(names), len(qtys), len(units), len(prices), len(totals)) AS n
+  FROM (SELECT *, regexp_extract_all(coalesce(item_code, ''), '[A-Z][0-9]{{6}}') AS codes,
+               {_TOKENS_SQL.format(c="item_name")} AS names, {_TOKENS_SQL.format(c="quantity")} AS qtys,
+               {_TOKENS_SQL.format(c="unit")} AS units, {_TOKENS_SQL.format(c="unit_price")} AS prices,
+               {_TOKENS_SQL.format(c="price")} AS totals
+        FROM {_ROWS_SQL} WHERE width = 7 AND {_MULTI_SQL}))
+SELECT doc_id, page_no, table_no, row_no, CAST(i AS INTEGER) AS sub_pos,
+       CASE WHEN n > 1 THEN item_no || '-' || i ELSE item_no END AS item_no,
+       coalesce(codes[i], '') AS item_code, coalesce(names[i], '') AS item_name, coalesce(qtys[i], '') AS quantity,
+       coalesce(units[i], '') AS unit, coalesce(prices[i], '') AS unit_price, coalesce(totals[i], '') AS price
+FROM q, range(1, n + 1) AS r(i)
+"""
+
+_NORM_AMOUNT = r"translate(regexp_replace(replace({c}, ',', ''), '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '×xX＋－（）', '***+-()')"
+
+NORMALIZE_AMOUNT_TEXT_SQL = f"""
+SELECT doc_id, line_pos, {_NORM_AMOUNT.format(c="quantity")} AS quantity_text,
+       {_NORM_AMOUNT.format(c="unit_price")} AS unit_price_text, {_NORM_AMOUNT.format(c="price")} AS price_text
+FROM ({UNFOLD_ROWS_SQL})
+"""

@@ -24,6 +24,13 @@ CASES = [
     (lines.unfold_rows, lines.UNFOLD_ROWS_SQL),
     (lines.validate_cells, lines.VALIDATE_CELLS_SQL),
     (lines.classify_rows, lines.CLASSIFY_ROWS_SQL),
+    (lines.tokens, lines.TOKENS_SQL),
+    (lines.extract_codes, lines.EXTRACT_CODES_SQL),
+    (lines.row_is_multi_value, lines.ROW_IS_MULTI_VALUE_SQL),
+    (lines.row_is_valid, lines.ROW_IS_VALID_SQL),
+    (lines.row_is_misaligned, lines.ROW_IS_MISALIGNED_SQL),
+    (lines.split_row, lines.SPLIT_ROW_SQL),
+    (lines.normalize_amount_text, lines.NORMALIZE_AMOUNT_TEXT_SQL),
     (headers.texts_outside_table, headers.TEXTS_OUTSIDE_TABLE_SQL),
     (headers.extract_header_fields, headers.EXTRACT_HEADER_FIELDS_SQL),
     (headers.merge_header_fields, headers.MERGE_HEADER_FIELDS_SQL),
