@@ -296,3 +296,22 @@ SELECT doc_id, line_pos, {_NORM_AMOUNT.format(c="quantity")} AS quantity_text,
        {_NORM_AMOUNT.format(c="unit_price")} AS unit_price_text, {_NORM_AMOUNT.format(c="price")} AS price_text
 FROM ({UNFOLD_ROWS_SQL})
 """
+
+EXTRACTION_QUALITY_REPORT_SQL = f"""
+WITH raw AS (
+  SELECT doc_id, count(*) AS n_rows,
+         count(*) FILTER (WHERE len(list_filter(cells, lambda x: x IS NOT NULL)) = 0) AS n_empty
+  FROM table_rows GROUP BY doc_id),
+multi AS (SELECT doc_id, count(*) FILTER (WHERE is_multi) AS n_multi FROM ({ROW_IS_MULTI_VALUE_SQL}) GROUP BY doc_id),
+cls AS (
+  SELECT doc_id, count(*) AS n_lines,
+         count(*) FILTER (WHERE row_class = 'rejected') AS n_rejected,
+         count(*) FILTER (WHERE row_class = 'valid') AS n_valid,
+         count(*) FILTER (WHERE row_class = 'misaligned') AS n_misaligned,
+         count(*) FILTER (WHERE row_class = 'missing') AS n_missing
+  FROM ({CLASSIFY_ROWS_SQL}) GROUP BY doc_id)
+SELECT raw.doc_id, n_rows, n_empty, coalesce(n_multi, 0) AS n_multi, coalesce(n_lines, 0) AS n_lines,
+       coalesce(n_rejected, 0) AS n_rejected, coalesce(n_valid, 0) AS n_valid,
+       coalesce(n_misaligned, 0) AS n_misaligned, coalesce(n_missing, 0) AS n_missing
+FROM raw LEFT JOIN multi USING (doc_id) LEFT JOIN cls USING (doc_id)
+"""

@@ -428,3 +428,14 @@ def fuzzy_match_with_synonyms(spark, base_dir):
         "doc_id", "line_pos", "catalog_id", F.col("item_name").alias("original_input"), "normalized_name",
         "replaced", "matched_name", "product_id", "match_score", "needs_review",
     )
+
+NORMALIZE_NAMES_SQL = """
+WITH a AS (
+  SELECT regexp_replace(alias, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') AS alias, min(canonical) AS canonical
+  FROM name_synonyms WHERE canonical IS NOT NULL GROUP BY 1),
+l AS (SELECT *, regexp_replace(item_name, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') AS trimmed
+      FROM ({lines}) WHERE width = 7)
+SELECT doc_id, line_pos, item_name, coalesce(a.canonical, trimmed) AS normalized_name,
+       a.canonical IS NOT NULL AS replaced
+FROM l LEFT JOIN a ON l.trimmed = a.alias
+""".replace("{lines}", L.UNFOLD_ROWS_SQL)
