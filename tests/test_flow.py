@@ -48,3 +48,26 @@ def test_matching_invariants(spark, sf_small):
     assert matched.filter(F.col("match_score").isNull() | (F.col("match_score") < 0) | (F.col("match_score") > 1)).count() == 0
     totals = lines.order_totals(spark, sf_small)
     assert totals.count() == lines.unfold_rows(spark, sf_small).select("doc_id").distinct().count() or totals.count() > 0
+
+
+def test_stream_orders_over_several_batches(spark, sf_tiny):
+    import tempfile
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from ordermill.session import work_dir
+    from ordermill.streaming.orders import orders_stream
+
+    uploads = pq.read_table(os.path.join(sf_tiny, "po_files.parquet")).sort_by("upload_id")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    ids = uploads.column("upload_id").to_pylist()
+    cuts = [ids[0], ids[len(ids) // 3], ids[2 * len(ids) // 3], ids[-1] + 1]
+    for i in range(3):
+        mask = pc.and_(pc.greater_equal(uploads["upload_id"], cuts[i]), pc.less(uploads["upload_id"], cuts[i + 1]))
+        pq.write_table(uploads.filter(mask), os.path.join(landing, f"po_files_{i:04d}.parquet"))
+    streamed = orders_stream(spark, sf_tiny, landing, work_dir(spark, "orders-stream-test"), restarts=1,
+                             file_glob="po_files_*.parquet", files_per_batch=1)
+    batch = flow.process_orders(spark, sf_tiny)
+    cols = batch.columns
+    assert _rows(streamed.select(*cols)) == _rows(batch.select(*cols))
