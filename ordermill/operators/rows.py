@@ -32,8 +32,10 @@ def standardize_header(rows: DataFrame, keep_cells: bool = False) -> DataFrame:
     stay as data.  ``width`` is the number of cells.
     """
     rows = drop_empty_rows(rows)
+    # Integer aggregates only, so they run as hash aggregates with map-side
+    # combine; the first row is rank 1 of the first page in the page window.
     per_doc = rows.groupBy("doc_id").agg(
-        F.min(F.struct("page_no", "table_no", "row_no")).alias("_first"),
+        F.min("page_no").alias("_first_page"),
         F.max(F.size("cells")).alias("_max_width"),
     )
     # Rows sharing a position are ordered by their content, so the result
@@ -45,7 +47,7 @@ def standardize_header(rows: DataFrame, keep_cells: bool = False) -> DataFrame:
     )
     is_header = (
         (F.col("_max_width") >= 7)
-        & (F.struct("page_no", "table_no", "row_no") == F.col("_first"))
+        & (F.col("page_no") == F.col("_first_page"))
         & (F.col("_page_rank") == 1)
     )
     kept = marked.filter(~is_header)
