@@ -309,14 +309,12 @@ def fuzzy_match_approx(spark, base_dir):
 
 
 def order_review_status(spark, base_dir):
-    docs = line_catalogs(spark, base_dir)
     admitted = I.ingest(tables.po_files(spark, base_dir)).filter("admitted").select("doc_id")
     m = matched_lines(spark, base_dir).groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("route") == "accepted").alias("n_accepted"),
         F.count_if(F.col("route") == "review").alias("n_review"),
     )
-    del docs
     out = admitted.join(m, "doc_id", "left").select(
         "doc_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_lines", "n_accepted", "n_review")]
     )

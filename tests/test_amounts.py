@@ -1,6 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
-
 from ordermill.functions.amounts import evaluate_text, normalize_amount_text, parse_amount
 
 # (cell text, parsed number) pairs; None means not a number.

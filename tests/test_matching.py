@@ -1,7 +1,5 @@
 """The fuzzy join on a made-up catalog equals scoring every pair."""
 
-from pyspark.sql import functions as F
-
 from ordermill.functions.similarity import match_score, score
 from ordermill.operators import matching as M
 from ordermill.schema import CATALOG_ROWS
