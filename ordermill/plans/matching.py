@@ -437,3 +437,76 @@ SELECT doc_id, line_pos, item_name, coalesce(a.canonical, trimmed) AS normalized
        a.canonical IS NOT NULL AS replaced
 FROM l LEFT JOIN a ON l.trimmed = a.alias
 """.replace("{lines}", L.UNFOLD_ROWS_SQL)
+
+
+def _lcs_sql(x: str, y: str) -> str:
+    """DuckDB expression: LCS length of ``x`` (at most 62 characters) and ``y``, bit-parallel."""
+    full = f"((1::BIGINT << length({x})) - 1)"
+    mask = (f"coalesce(list_sum(list_transform(range(length({x})), lambda i: CASE WHEN substr({x}, i + 1, 1) = c "
+            f"THEN (1::BIGINT << i) ELSE 0::BIGINT END)), 0::BIGINT)")
+    return (f"(length({x}) - bit_count(list_reduce(list_transform(string_split({y}, ''), lambda c: {mask}), "
+            f"lambda v, m: ((v + (v & m)) | (v - (v & m))) & {full}, {full})))")
+
+
+def _windows_sql(short: str, long: str, w1: str, w2: str, where: str) -> str:
+    """Comparison rows of ``short`` against every window of ``long``, cut windows included."""
+    ls, ll = f"length({short})", f"length({long})"
+    return f"""
+  SELECT rid, {short} AS x, substr({long}, 1, j) AS y, {w1} AS w1, {w2} AS w2 FROM p2, range(1, {ls}) AS r(j) WHERE {where}
+  UNION ALL
+  SELECT rid, {short}, substr({long}, i, {ls}), {w1}, {w2} FROM p2, range(1, {ll} - {ls} + 2) AS r(i) WHERE {where}
+  UNION ALL
+  SELECT rid, {short}, substr({long}, i), {w1}, {w2} FROM p2, range({ll} - {ls} + 2, {ll} + 1) AS r(i) WHERE {where}"""
+
+
+_TOKS = "list_filter(regexp_split_to_array({s}, '[\\s\\pZ]+'), lambda t: t <> '')"
+
+SCORE_PAIRS_SQL = f"""
+WITH base AS (
+  SELECT row_number() OVER () AS rid, alias AS a, canonical AS b,
+         {_TOKS.format(s="alias")} AS ta, {_TOKS.format(s="canonical")} AS tb
+  FROM name_synonyms WHERE canonical IS NOT NULL),
+q AS (
+  SELECT *, length(a) AS la, length(b) AS lb,
+         greatest(length(a), length(b)) / greatest(least(length(a), length(b)), 1) AS k,
+         list_sort(list_distinct(ta)) AS da, list_sort(list_distinct(tb)) AS db
+  FROM base),
+p AS (
+  SELECT *,
+         CASE WHEN la <= lb THEN a ELSE b END AS s, CASE WHEN la <= lb THEN b ELSE a END AS l,
+         CASE WHEN k <= 8 THEN 0.9 ELSE 0.6 END AS pw,
+         array_to_string(list_sort(ta), ' ') AS tsa, array_to_string(list_sort(tb), ' ') AS tsb,
+         array_to_string(list_filter(da, lambda t: list_contains(db, t)), ' ') AS i_s,
+         array_to_string(list_filter(da, lambda t: NOT list_contains(db, t)), ' ') AS a_s,
+         array_to_string(list_filter(db, lambda t: NOT list_contains(da, t)), ' ') AS b_s,
+         array_to_string(da, ' ') AS sa, array_to_string(db, ' ') AS sb,
+         len(ta) > 0 AND len(tb) > 0 AS has_tokens,
+         len(list_filter(da, lambda t: list_contains(db, t))) > 0 AS shared
+  FROM q),
+p2 AS (
+  SELECT *,
+         CASE WHEN i_s <> '' AND a_s <> '' THEN i_s || ' ' || a_s WHEN i_s <> '' THEN i_s ELSE a_s END AS ia,
+         CASE WHEN i_s <> '' AND b_s <> '' THEN i_s || ' ' || b_s WHEN i_s <> '' THEN i_s ELSE b_s END AS ib,
+         CASE WHEN length(sa) <= length(sb) THEN sa ELSE sb END AS ss,
+         CASE WHEN length(sa) <= length(sb) THEN sb ELSE sa END AS sl
+  FROM p),
+cmp AS (
+  SELECT rid, a AS x, b AS y, 1.0 AS w1, 1.0 AS w2 FROM p2
+  UNION ALL SELECT rid, tsa, tsb, 0.95, 1.0 FROM p2 WHERE k < 1.5
+  UNION ALL SELECT rid, i_s, ia, 0.95, 1.0 FROM p2 WHERE k < 1.5 AND has_tokens
+  UNION ALL SELECT rid, i_s, ib, 0.95, 1.0 FROM p2 WHERE k < 1.5 AND has_tokens
+  UNION ALL SELECT rid, ia, ib, 0.95, 1.0 FROM p2 WHERE k < 1.5 AND has_tokens
+  UNION ALL SELECT rid, '#', '#', 0.95, pw FROM p2 WHERE k >= 1.5 AND has_tokens AND shared
+  UNION ALL {_windows_sql("s", "l", "pw", "1.0", "k >= 1.5")}
+  UNION ALL {_windows_sql("ss", "sl", "0.95", "pw", "k >= 1.5 AND has_tokens AND NOT shared")}
+  UNION ALL {_windows_sql("sl", "ss", "0.95", "pw", "k >= 1.5 AND has_tokens AND NOT shared AND length(sa) = length(sb)")}
+),
+scored AS (
+  SELECT rid, max(CASE WHEN length(x) + length(y) = 0 THEN 0.0
+                       ELSE 200.0 * {_lcs_sql("x", "y")} / (length(x) + length(y)) * w1 * w2 END) AS score
+  FROM cmp GROUP BY rid)
+SELECT a AS alias, b AS canonical,
+       CASE WHEN la = 0 OR lb = 0 THEN 0.0 ELSE score END AS score,
+       CAST(printf('%.2f', CASE WHEN la = 0 OR lb = 0 THEN 0.0 ELSE score END / 100) AS DOUBLE) AS match_score
+FROM p2 JOIN scored USING (rid)
+"""

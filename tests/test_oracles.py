@@ -33,6 +33,7 @@ CASES = [
     (lines.normalize_amount_text, lines.NORMALIZE_AMOUNT_TEXT_SQL),
     (lines.extraction_quality_report, lines.EXTRACTION_QUALITY_REPORT_SQL),
     (matching.normalize_names, matching.NORMALIZE_NAMES_SQL),
+    (matching.score_pairs, matching.SCORE_PAIRS_SQL),
     (headers.texts_outside_table, headers.TEXTS_OUTSIDE_TABLE_SQL),
     (headers.extract_header_fields, headers.EXTRACT_HEADER_FIELDS_SQL),
     (headers.merge_header_fields, headers.MERGE_HEADER_FIELDS_SQL),
