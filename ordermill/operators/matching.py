@@ -78,6 +78,26 @@ def _bucketed(inputs: DataFrame, candidates: DataFrame, target: int):
     return inputs_b, cands_b
 
 
+_INDEXES: dict = {}
+
+
+def _cached_index(group: str, names: list) -> NameIndex:
+    """The candidate index of a group, reused by later tasks in the same Python worker.
+
+    Buckets of one catalog carry the same names, so a worker that scores
+    several of them builds the index once.  The key includes a fingerprint of
+    the names, so a changed candidate list never reuses a stale index.
+    """
+    key = (group, len(names), hash(tuple(names)))
+    index = _INDEXES.get(key)
+    if index is None:
+        if len(_INDEXES) >= 4:
+            _INDEXES.pop(next(iter(_INDEXES)))
+        index = NameIndex(names)
+        _INDEXES[key] = index
+    return index
+
+
 def search(inputs: DataFrame, candidates: DataFrame, k: int = 1, threshold: float | None = None,
            target: int = DEFAULT_TARGET) -> DataFrame:
     """Best ``k`` candidates per ``(catalog_id, input)``, or all scoring >= ``threshold``.
@@ -92,8 +112,8 @@ def search(inputs: DataFrame, candidates: DataFrame, k: int = 1, threshold: floa
         if inp.empty or cand.empty:
             return pd.DataFrame(columns=SEARCH_SCHEMA.fieldNames())
         cand = cand.sort_values(["src_catalog", "first_pos"], kind="mergesort").reset_index(drop=True)
-        index = NameIndex(cand["name"].tolist())
         names = cand["name"].tolist()
+        index = _cached_index(inp["catalog_id"].iloc[0], names)
         codes = cand["product_id"].tolist()
         srcs = cand["src_catalog"].tolist()
         poss = cand["first_pos"].tolist()
