@@ -30,6 +30,7 @@ HEADER_ALIASES = {
 
 
 def classified_lines(rows: DataFrame) -> DataFrame:
+    """Unfolded lines of a rows stage with their row class."""
     return R.classify_rows(R.unfold_rows(R.standardize_header(rows)))
 
 
@@ -76,6 +77,7 @@ def write_clean_stage(rows: DataFrame, docs: DataFrame, catalog_rows: DataFrame,
 
 
 def clean_table_lines(spark, base_dir):
+    """Clean the stored rows stage into typed lines; also writes rejects and class counts."""
     docs = ingest(tables.po_files(spark, base_dir))
     return write_clean_stage(
         tables.table_rows(spark, base_dir), docs, tables.catalog_rows(spark, base_dir), work_dir(spark, "clean")
@@ -83,12 +85,14 @@ def clean_table_lines(spark, base_dir):
 
 
 def realign_rows(spark, base_dir):
+    """Misaligned lines with their values moved back to their columns, and how it went."""
     classified = classified_lines(tables.table_rows(spark, base_dir))
     mis = classified.filter(F.col("row_class") == "misaligned")
     return RP.realign_rows(mis).select("doc_id", "line_pos", F.col("repair_status").alias("status"), *LINE_COLUMNS)
 
 
 def fill_missing(spark, base_dir):
+    """Missing and misaligned lines with the values that follow from the rest filled in."""
     classified = classified_lines(tables.table_rows(spark, base_dir))
     docs = ingest(tables.po_files(spark, base_dir)).select("doc_id", "catalog_id")
     todo = classified.filter(F.col("row_class").isin("missing", "misaligned")).join(docs, "doc_id", "left")
@@ -140,6 +144,7 @@ def html_table_rows(spark, base_dir):
 
 
 def collect_text(spark, base_dir):
+    """Each photographed document's text units as one ordered list."""
     return TL.collect_text(tables.ocr_texts(spark, base_dir))
 
 
@@ -151,19 +156,23 @@ def structure_text_lines(spark, base_dir):
 
 
 def clean_text_lines(spark, base_dir):
+    """Typed, numbered lines of photographed orders."""
     lines, _ = TL.structure_text_lines(tables.ocr_texts(spark, base_dir))
     return TL.clean_text_lines(lines)
 
 
 def parse_model_json(spark, base_dir):
+    """The JSON objects found in every saved model reply, or a failure flag."""
     return MD.parse_model_json(tables.model_replies(spark, base_dir)).select("reply_id", "ok", "n_objects", "objects")
 
 
 def pick_model_replies(spark, base_dir):
+    """One usable reply per prompt among its retries."""
     return MD.pick_model_replies(MD.parse_model_json(tables.model_replies(spark, base_dir)))
 
 
 def apply_model_repairs(spark, base_dir):
+    """Seven line values per document line from the chosen repair replies."""
     return MD.row_repairs(MD.parse_model_json(tables.model_replies(spark, base_dir)))
 
 

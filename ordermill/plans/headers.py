@@ -11,14 +11,17 @@ from ordermill.sources import tables
 
 
 def texts_outside_table(spark, base_dir):
+    """Per page, the distinct texts outside its first table (where header fields live)."""
     return H.texts_outside_table(tables.page_scans(spark, base_dir))
 
 
 def extract_header_fields(spark, base_dir):
+    """Key-value header fields split from the texts outside the first table."""
     return H.header_fields(H.texts_outside_table(tables.page_scans(spark, base_dir)))
 
 
 def merge_header_fields(spark, base_dir):
+    """One value per document and key, later pages and texts winning."""
     fields = H.header_fields(H.texts_outside_table(tables.page_scans(spark, base_dir)))
     return H.merge_fields(fields, ["page_no", "text_pos"])
 
@@ -41,6 +44,7 @@ def write_stage_with_meta(spark, base_dir):
 
 
 def normalize_order_meta(spark, base_dir):
+    """Customer, order date and status per document from its stored header fields."""
     headers = tables.doc_headers(spark, base_dir)
     return H.order_meta(H.merged_headers(headers), docs=headers)
 

@@ -10,19 +10,23 @@ from ordermill.sources import tables
 
 
 def admit_documents(spark, base_dir):
+    """For every upload: admitted or not by content type and path, with the reason."""
     return I.admission(tables.po_files(spark, base_dir)).select("upload_id", "doc_id", "admitted", "reject_reason")
 
 
 def route_documents(spark, base_dir):
+    """For every upload: the PDF branch, the image branch or unknown, from its path."""
     return I.with_mode(tables.po_files(spark, base_dir)).select("upload_id", "doc_id", "mode")
 
 
 def document_name(spark, base_dir):
+    """For every upload: the output base name and suffix of its landing path."""
     name, suffix = I.document_name(F.col("path"))
     return tables.po_files(spark, base_dir).select("upload_id", name.alias("doc_name"), suffix.alias("suffix"))
 
 
 def dedupe_uploads(spark, base_dir):
+    """Per document: the upload that counts, arrival span, copies and distinct contents."""
     return I.dedupe(tables.po_files(spark, base_dir))
 
 

@@ -18,6 +18,7 @@ def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def header_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the stored stage after dropping empty rows and each document's header row."""
     return R.standardize_header(_rows(spark, base_dir))
 
 
@@ -27,22 +28,27 @@ def lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_empty_rows(spark, base_dir):
+    """Stored rows with at least one non-null cell."""
     return R.drop_empty_rows(_rows(spark, base_dir))
 
 
 def standardize_header(spark, base_dir):
+    """Rows named by position after dropping each document's header row."""
     return header_rows(spark, base_dir)
 
 
 def row_has_width(spark, base_dir):
+    """Whether each row has the seven cells a line needs."""
     return header_rows(spark, base_dir).select(*ROW_KEY, "width", (F.col("width") == 7).alias("has_width"))
 
 
 def row_is_valid(spark, base_dir):
+    """Whether each row needs no repair."""
     return R.row_flags(header_rows(spark, base_dir)).select(*ROW_KEY, "is_valid")
 
 
 def row_is_misaligned(spark, base_dir):
+    """Whether a seven-cell row has a value failing its column template."""
     return R.row_flags(header_rows(spark, base_dir)).select(*ROW_KEY, "is_misaligned")
 
 
@@ -53,48 +59,58 @@ def row_has_missing(spark, base_dir):
 
 
 def row_is_multi_value(spark, base_dir):
+    """Whether a seven-cell row holds several merged order lines."""
     seven = header_rows(spark, base_dir).filter(F.col("width") == 7)
     return R.row_flags(seven).select(*ROW_KEY, "is_multi")
 
 
 def validate_cells(spark, base_dir):
+    """The failing columns of every seven-cell row."""
     seven = header_rows(spark, base_dir).filter(F.col("width") == 7)
     return R.with_failed_columns(seven).select(*ROW_KEY, "failed_columns", "n_failed")
 
 
 def tokens(spark, base_dir):
+    """White-space tokens of the name and amount cells of every row."""
     return R.with_tokens(header_rows(spark, base_dir))
 
 
 def extract_codes(spark, base_dir):
+    """Every product code written in each row's code cell."""
     return R.with_codes(header_rows(spark, base_dir))
 
 
 def split_row(spark, base_dir):
+    """The order lines each merged row holds."""
     return R.split_row(header_rows(spark, base_dir))
 
 
 def unfold_rows(spark, base_dir):
+    """Rows with merged rows replaced by their lines, numbered per document."""
     return lines(spark, base_dir)
 
 
 def classify_rows(spark, base_dir):
+    """The repair class of every line."""
     return R.classify_rows(lines(spark, base_dir)).select("doc_id", "line_pos", "row_class")
 
 
 def normalize_amount_text(spark, base_dir):
+    """Amount cells in plain arithmetic form."""
     return A.with_amount_texts(lines(spark, base_dir)).select(
         "doc_id", "line_pos", *[f"{c}_text" for c in AMOUNT_COLUMNS]
     )
 
 
 def parse_amounts(spark, base_dir):
+    """Numbers of the amount cells, null where no number can be read."""
     return A.with_parsed_amounts(lines(spark, base_dir)).select(
         "doc_id", "line_pos", *[f"{c}_num" for c in AMOUNT_COLUMNS]
     )
 
 
 def coerce_cells(spark, base_dir):
+    """Final amounts with unreadable ones as 0.0, and what parsed."""
     coerced = A.coerce_amounts(A.with_parsed_amounts(lines(spark, base_dir)))
     return coerced.select(
         "doc_id", "line_pos",
@@ -106,10 +122,12 @@ def coerce_cells(spark, base_dir):
 
 
 def evaluate_expressions(spark, base_dir):
+    """Every distinct amount text once, with its value and use count."""
     return A.amount_expressions(lines(spark, base_dir))
 
 
 def check_line_arithmetic(spark, base_dir):
+    """Lines whose subtotal disagrees with quantity times unit price."""
     return A.arithmetic_mismatches(A.with_parsed_amounts(lines(spark, base_dir)))
 
 

@@ -18,6 +18,7 @@ from ordermill.sources import tables
 
 
 def catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct catalog names with first position and code."""
     return M.distinct_catalog(tables.catalog_rows(spark, base_dir))
 
 
@@ -56,6 +57,7 @@ def matched_lines(spark: SparkSession, base_dir: str, lines: DataFrame | None =
 
 
 def fuzzy_match(spark, base_dir):
+    """Every line of a catalogued document matched to one best catalog name."""
     return matched_lines(spark, base_dir).select(
         "doc_id", "line_pos", "catalog_id", F.col("item_name").alias("original_input"),
         "matched_name", "product_id", "match_score", "needs_review",
@@ -63,6 +65,7 @@ def fuzzy_match(spark, base_dir):
 
 
 def route_items(spark, base_dir):
+    """Every matched line routed to review or accepted."""
     return matched_lines(spark, base_dir).select(
         "doc_id", F.col("line_pos").alias("idx"), "route", "match_score", "needs_review"
     )
@@ -77,6 +80,7 @@ def items(matched: DataFrame) -> DataFrame:
 
 
 def explode_items(spark, base_dir):
+    """One item record per matched line, the input of the item sinks."""
     return items(matched_lines(spark, base_dir))
 
 
@@ -100,6 +104,7 @@ def match_catalog_items(spark, base_dir):
 
 
 def review_rate_by_catalog(spark, base_dir):
+    """Per catalog: how many lines match poorly."""
     m = matched_lines(spark, base_dir)
     return m.groupBy("catalog_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -114,6 +119,7 @@ def review_rate_by_catalog(spark, base_dir):
 
 
 def review_name_report(spark, base_dir):
+    """Per catalog: written names ranked by how many lines they send to review."""
     m = matched_lines(spark, base_dir).filter(F.col("route") == "review")
     per_name = m.groupBy("catalog_id", F.col("item_name").alias("original_input")).agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -126,6 +132,7 @@ def review_name_report(spark, base_dir):
 
 
 def product_demand(spark, base_dir):
+    """Accepted quantity and orders per product and month."""
     m = matched_lines(spark, base_dir).filter((F.col("route") == "accepted") & F.col("product_id").isNotNull())
     months = line_catalogs(spark, base_dir).select("doc_id", F.trunc(F.to_date("received_at"), "month").alias("month"))
     return m.join(months, "doc_id").groupBy("catalog_id", "product_id", "month").agg(
@@ -136,6 +143,7 @@ def product_demand(spark, base_dir):
 
 
 def catalog_coverage(spark, base_dir):
+    """Per catalog: share of its products ever ordered."""
     rows = tables.catalog_rows(spark, base_dir)
     products = rows.groupBy("catalog_id").agg(F.count_distinct("product_id").alias("n_products"))
     ordered = (
@@ -174,6 +182,7 @@ def approx_unit_price_quantiles(spark, base_dir):
 
 
 def distinct_catalog(spark, base_dir):
+    """Each catalog's distinct names in first-seen order with the first code."""
     return catalog(spark, base_dir).select("catalog_id", "name", "first_pos", "product_id", "n_rows")
 
 
@@ -199,6 +208,7 @@ def scan_catalog(spark, base_dir):
 
 
 def top_k_candidates(spark, base_dir, k: int = 3):
+    """The best catalog names (three by default) for every distinct written name."""
     m = catalog_lines(spark, base_dir)
     inputs = m.select("catalog_id", F.col("item_name").alias("input"))
     found = M.search(inputs, M.candidates_of(catalog(spark, base_dir)), k=k)
@@ -234,6 +244,7 @@ def normalized_lines(lines: DataFrame, synonyms: DataFrame) -> DataFrame:
 
 
 def normalize_names(spark, base_dir):
+    """Written names replaced by their canonical spelling from the alias table."""
     lines = L.lines(spark, base_dir).filter(F.col("width") == 7)
     out = normalized_lines(lines, tables.name_synonyms(spark, base_dir))
     return out.select("doc_id", "line_pos", "item_name", "normalized_name", "replaced")
@@ -309,6 +320,7 @@ def fuzzy_match_approx(spark, base_dir):
 
 
 def order_review_status(spark, base_dir):
+    """Per admitted document: empty, pending, partial or ok."""
     admitted = I.ingest(tables.po_files(spark, base_dir)).filter("admitted").select("doc_id")
     m = matched_lines(spark, base_dir).groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -322,6 +334,7 @@ def order_review_status(spark, base_dir):
 
 
 def review_status():
+    """Column: empty, pending, partial or ok from line and accepted counts."""
     return (
         F.when(F.col("n_lines") == 0, "empty")
         .when(F.col("n_accepted") == 0, "pending")

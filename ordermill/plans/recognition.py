@@ -13,10 +13,12 @@ from ordermill.sources import tables
 
 
 def recognize_pages(spark, base_dir, recogniser=None):
+    """Pages of every admitted PDF upload from the given (or built-in) recogniser."""
     uploads = RZ.admitted_uploads(tables.po_files(spark, base_dir), "pdf")
     return RZ.recognize_pages(uploads, recogniser or RZ.signature_check("pdf"))
 
 
 def recognize_text(spark, base_dir, recogniser=None):
+    """Text units of every admitted image upload from the given (or built-in) recogniser."""
     uploads = RZ.admitted_uploads(tables.po_files(spark, base_dir), "img")
     return RZ.recognize_text(uploads, recogniser or RZ.signature_check("img"))
