@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermill.functions.dates import utc_month
 from ordermill.functions.similarity import match_score as _round_score
 from ordermill.functions.similarity import score as _score
 from ordermill.functions.text import strip_ws
@@ -134,7 +135,7 @@ def review_name_report(spark, base_dir):
 def product_demand(spark, base_dir):
     """Accepted quantity and orders per product and month."""
     m = matched_lines(spark, base_dir).filter((F.col("route") == "accepted") & F.col("product_id").isNotNull())
-    months = line_catalogs(spark, base_dir).select("doc_id", F.trunc(F.to_date("received_at"), "month").alias("month"))
+    months = line_catalogs(spark, base_dir).select("doc_id", utc_month("received_at").alias("month"))
     return m.join(months, "doc_id").groupBy("catalog_id", "product_id", "month").agg(
         F.sum("quantity_value").alias("quantity"),
         F.count(F.lit(1)).alias("n_lines"),
