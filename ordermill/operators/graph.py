@@ -1,4 +1,4 @@
-"""Connected components of an edge table by minimum-label propagation."""
+"""Connected components of an edge table."""
 
 from __future__ import annotations
 
@@ -8,28 +8,49 @@ from pyspark.sql import functions as F
 from ordermill.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int = 100) -> DataFrame:
+def _both_ways(edges: DataFrame, keys: list[str]) -> DataFrame:
+    return edges.unionByName(edges.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Number of edges and an order-free digest of them."""
+    code = F.xxhash64(*edges.columns)
+    return tuple(edges.agg(F.count("*"), F.bit_xor(code), F.sum(code.cast("decimal(38,0)"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
     """Label every node with the least node of its component.
 
-    ``nodes`` has ``*keys, node``; ``edges`` has ``*keys, src, dst`` (treated
-    as undirected).  Each round every node takes the least label among itself
-    and its neighbours; rounds stop when no label changes.  Lineage is cut by a
-    checkpoint each round, so long chains stay cheap to plan and recover.
+    ``nodes`` has ``*keys, node``; ``edges`` has ``*keys, src, dst`` (treated as
+    undirected).  Edges with a null end are ignored.
+
+    Each round hangs every node's greater neighbours, then its lesser ones, on
+    the least node in sight.  A chain halves per round, so the number of rounds
+    grows with the logarithm of a component's diameter; rounds end when the edges
+    stay the same, which is when every component is a star around its least node.
+    A node's neighbours are only aggregated and joined, never gathered in one row,
+    so a hub with many neighbours is split like any skewed join key.
     """
     checkpoint_dir(nodes.sparkSession)
-    both = edges.select(*keys, "src", "dst").unionByName(
-        edges.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(*keys, "node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        sent = both.join(labels.withColumnRenamed("node", "src"), [*keys, "src"]).select(
-            *keys, F.col("dst").alias("node"), "label"
+    src, dst = F.col("src"), F.col("dst")
+    stars = (
+        edges.select(*keys, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .filter(edges["src"].isNotNull() & edges["dst"].isNotNull() & (src != dst)).distinct().checkpoint()
+    )
+    state = _state(stars)
+    while state[0]:
+        around = _both_ways(stars, keys)
+        least = around.groupBy(*keys, "src").agg(F.least(src, F.min("dst")).alias("least"))
+        stars = around.filter(dst > src).join(least, [*keys, "src"]).select(
+            *keys, dst.alias("src"), F.col("least").alias("dst")).distinct()
+        least = stars.groupBy(*keys, "src").agg(F.min("dst").alias("least"))
+        stars = (
+            stars.join(least, [*keys, "src"]).filter(dst != F.col("least"))
+            .select(*keys, dst.alias("src"), F.col("least").alias("dst"))
+            .unionByName(least.select(*keys, "src", F.col("least").alias("dst"))).distinct().checkpoint()
         )
-        new = labels.unionByName(sent).groupBy(*keys, "node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), [*keys, "node"]).filter(
-            F.col("label") < F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        before, state = state, _state(stars)
+        if state == before:
             break
-    return labels
+    return nodes.distinct().join(stars.withColumnsRenamed({"src": "node", "dst": "label"}), [*keys, "node"], "left").withColumn(
+        "label", F.coalesce("label", "node"))
