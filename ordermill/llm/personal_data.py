@@ -16,7 +16,7 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import weak_labels
@@ -151,8 +151,8 @@ def span_classifier(patterns: pd.DataFrame, ridge: float = 1.0) -> dict[str, flo
     return dict(zip(patterns["features"], 1 / (1 + np.exp(-x @ theta)), strict=True))
 
 
-def find_personal_data(docs: DataFrame, text_col: str = "text", least: float = 0.5) -> DataFrame:
-    """All rows and columns of ``docs``, with ``_base`` and ``_spans`` added.
+def find_personal_data(docs: DataFrame, text_col: str = "text", least: float = 0.5, keep_text: bool = True) -> DataFrame:
+    """All rows and columns of ``docs`` (``keep_text``: also the text), with ``_base`` and ``_spans`` added.
 
     Both are strings of ``kind:start:end`` joined by commas, by kind in the order of
     ``BASE_KINDS`` and ``MORE_KINDS``, then by start.  ``_base`` has the exact kinds;
@@ -167,15 +167,19 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", least: float = 0
     def find(column: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([find_spans(t) for t in column], columns=["base", "candidates"])
 
-    found = materialize(docs.withColumn("_found", find(F.col(text_col).cast("string"))), "personal-data")
+    found = docs.withColumn("_found", find(F.col(text_col).cast("string")))
+    found = materialize(found if keep_text else found.drop(text_col), "personal-data")
     patterns = found.select(F.explode("_found.candidates").alias("c")).groupBy("c.votes", "c.features").count().toPandas()
     accepted = sorted(f for f, p in span_classifier(patterns).items() if p >= least)
     chosen = F.array(*map(F.lit, accepted)).cast("array<string>")
     more = F.filter("_found.candidates", lambda c: F.array_contains(chosen, c["features"]))
-    each = [F.transform(F.filter(more, lambda c, k=k: c["kind"] == k), lambda c: F.concat_ws(":", c["kind"], c["start"], c["end"])) for k in MORE_KINDS]
+
+    def of_kind(kind: str) -> Column:
+        return F.transform(F.filter(more, lambda c: c["kind"] == kind), lambda c: F.concat_ws(":", c["kind"], c["start"], c["end"]))
+
     base = F.col("_found.base")
     return found.withColumn("_base", base).withColumn(
-        "_spans", F.concat_ws(",", F.when(base != "", base), *each)).drop("_found")
+        "_spans", F.concat_ws(",", F.when(base != "", base), *map(of_kind, MORE_KINDS))).drop("_found")
 
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:

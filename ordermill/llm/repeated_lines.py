@@ -1,0 +1,96 @@
+"""Removing lines that other documents, or the same one, already have.
+
+Lines are compared by their words, with A-Z in lower case.  Of equal lines in the whole
+corpus the first stays: that of the least document id, then the least position.  Short
+lines repeat by chance, so a stretch of repeated lines goes only if it has at least
+``least_words`` words together.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ordermill.llm import textscan
+from ordermill.llm.common import bound_batches
+
+
+def _lines(texts: textscan.Texts) -> tuple[np.ndarray, ...]:
+    """``(text number, line number, words, digest)`` of each line that has a word."""
+    found = textscan.words(texts)
+    hashes = textscan.span_hashes(textscan.lower_ascii(texts.data), found.starts, found.ends)
+    breaks = np.flatnonzero(texts.data == 10)
+    text_of = found.text_of
+    line = np.searchsorted(breaks, found.starts) - np.searchsorted(breaks, texts.offsets[:-1])[text_of]
+    first = np.flatnonzero(np.concatenate(([True], (text_of[1:] != text_of[:-1]) | (line[1:] != line[:-1])))[: len(hashes)])
+    if not first.size:
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
+    counts = np.diff(np.append(first, len(hashes)))
+    place = (np.arange(len(hashes)) - np.repeat(first, counts)).astype(np.uint64)
+    return text_of[first], line[first], counts, np.add.reduceat(textscan.mix(hashes + textscan.mix(place)), first)
+
+
+def drop_repeated_lines(docs: DataFrame, least_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Texts without repeated lines: ``id_col, text_col, removed`` per row.
+
+    ``removed`` lists where the lines that went were in the original text, as ``start``
+    and ``end`` in code points with the end exclusive; a line goes with its line break.
+    Rows repeated with one id and text count as one document and are treated alike.  Rows
+    without an id come last in rank.  Null texts stay null; other columns are ignored.
+    """
+    bound_batches(docs.sparkSession)
+    id_type = docs.schema[id_col].dataType.simpleString()
+    own = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("code", F.xxhash64("text"))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, _, texts in textscan.slices(batch.column(2)):
+                text_of, line, counts, digest = _lines(texts)
+                rows = pa.array(text_of + begin)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(line), pa.array(counts), pa.array(digest.view(np.int64))],
+                    names=["id", "code", "line", "words", "digest"])
+
+    lines = own.select("id", "code", "text").mapInArrow(split, f"id {id_type}, code bigint, line bigint, words bigint, digest bigint")
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "code", "line")
+    first = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    again = lines.join(first, "digest").filter(place != F.col("first")).groupBy("id", "code").agg(
+        F.collect_set(F.struct("line", "words")).alias("again"))  # at most the lines of one text
+
+    @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
+    def remove(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, again in zip(texts, repeats, strict=True):
+            gone, run, last = set(), [], -2
+            words = {int(r["line"]): int(r["words"]) for r in again}
+            lines = text.split("\n")
+            for k, line in enumerate(lines + ["."]):
+                if k in words or (run and not line.strip()):
+                    run.append(k)
+                    continue
+                if sum(words.get(r, 0) for r in run) >= least_words:
+                    gone.update(run)
+                run = []
+            at, removed = 0, []
+            for k, line in enumerate(lines):
+                end = min(at + len(line) + 1, len(text))
+                if k in gone:
+                    if removed and last == k - 1:
+                        removed[-1]["end"] = end
+                    else:
+                        removed.append({"start": at, "end": end})
+                    last = k
+                at = end
+            out.append(("\n".join(line for k, line in enumerate(lines) if k not in gone), removed))
+        return pd.DataFrame(out, columns=["text", "removed"])
+
+    marked = own.join(again, own["id"].eqNullSafe(again["id"]) & own["code"].eqNullSafe(again["code"]), "left").select(own["id"], "text", "again")
+    touched = marked.filter("again IS NOT NULL").withColumn("new", remove("text", "again"))
+    nothing = F.array().cast("array<struct<start:int,end:int>>")
+    return touched.select(F.col("id").alias(id_col), F.col("new.text").alias(text_col), "new.removed").unionByName(
+        marked.filter("again IS NULL").select(F.col("id").alias(id_col), F.col("text").alias(text_col), nothing.alias("removed")))
