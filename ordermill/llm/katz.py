@@ -30,7 +30,7 @@ from ordermill.llm.common import bound_batches
 from ordermill.session import materialize
 
 #: Tokens of a block, at least; the block of a longer text is as long as that text.
-BLOCK_TOKENS = 3_000_000
+BLOCK_TOKENS = 1_500_000
 #: Counts up to this one are discounted by Good-Turing.
 DISCOUNTED = 5
 #: Added to each context's count, so that some probability is always left for unseen words.

@@ -31,7 +31,7 @@ from ordermill.llm.common import bound_batches
 SPACE = "▁"  # how piece models write a space
 MODEL_FILE = "piece_bpe_32k.model"
 #: Distinct words whose segmentations a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Longer words are segmented one by one.
 LONG_WORD = 40
 
