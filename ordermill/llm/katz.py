@@ -230,7 +230,7 @@ def katz_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          "word": pa.array(b.words[where % len(count)].view(np.int64)), "n": pa.array(times.astype(float))})
         context, word = b.before[b.first], b.tokens[b.first]
         own = mine & (pairs > 0) & wanted[context]
-        sums = [np.bincount(context[own], x[own], len(count)) for x in (mass, chance[word])]
+        sums = [np.bincount(context[own], x[own], len(count)).astype(float) for x in (mass, chance[word])]
         some = np.flatnonzero(sums[0])
         weights = pa.table({"word": pa.array(b.words[some].view(np.int64)), "n": pa.array(count[some].astype(float)),
                             "base": pa.array(sums[0][some]), "log": pa.array(sums[1][some])})

@@ -139,10 +139,9 @@ def windows(hashes: np.ndarray, found: Words, width: int, whole_if_short: bool =
     ``whole_if_short``: a text with fewer words, but at least one, gives all its words as one window.
     """
     counts = found.counts
-    n = len(hashes)
-    total = np.zeros(max(n - width + 1, 0), _U64)
+    total = np.zeros(max(len(hashes) - width + 1, 0), _U64)
     for k in range(width):
-        total = mix(total + hashes[k : n - width + 1 + k] + _U64(k + 1))
+        total = mix(total + hashes[k : k + len(total)] + _U64(k + 1))
     text_of = found.text_of
     inside = np.flatnonzero(text_of[: len(total)] == text_of[width - 1 :][: len(total)])
     out, of, at = total[inside], text_of[inside], inside
