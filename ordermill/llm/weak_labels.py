@@ -10,6 +10,8 @@ from __future__ import annotations
 import numpy as np
 
 ABSTAIN = 2
+#: The constraint on labelers can make estimates alternate for ever, by then in small steps.
+MOST_STEPS = 500
 
 
 def as_votes(patterns: list[str], labelers: int) -> np.ndarray:
@@ -29,7 +31,7 @@ def estimate(seen: np.ndarray, weight: np.ndarray, start: np.ndarray, tolerance:
         return 0.5, np.full((labelers, 2, 3), 1 / 3)
     is_vote = np.stack([seen == v for v in range(3)], axis=2).astype(float)
     first = start
-    while True:
+    for _ in range(MOST_STEPS):
         share = (weight @ first + 1) / (weight.sum() + 2)
         rates = np.stack([np.einsum("p,prv->rv", weight * q, is_vote) + [1, 0.1, 1] for q in (first, 1 - first)], axis=1)
         rates /= rates.sum(axis=2, keepdims=True)
@@ -37,8 +39,9 @@ def estimate(seen: np.ndarray, weight: np.ndarray, start: np.ndarray, tolerance:
         rates[upside_down] = rates[upside_down].mean(axis=1, keepdims=True)
         new = posterior(seen, share, rates)
         if np.abs(new - first).max() < tolerance:
-            return float(share), rates
+            break
         first = new
+    return float(share), rates
 
 
 def posterior(seen: np.ndarray, share: float, rates: np.ndarray) -> np.ndarray:
