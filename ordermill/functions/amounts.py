@@ -59,56 +59,49 @@ class _Parser:
             else:
                 self.tokens.append(("o", op))
             pos = m.end()
-        self.i = 0
 
-    def _peek(self):
-        return self.tokens[self.i] if self.i < len(self.tokens) else (None, None)
+    _rank = {"(": 0, "+": 1, "-": 1, "*": 2, "/": 2, "plus": 3, "minus": 3}
+
+    @staticmethod
+    def _apply(op: str, values: list) -> None:
+        right = values.pop()
+        if op in ("plus", "minus"):
+            values.append(-right if op == "minus" else right)
+            return
+        left = values.pop()
+        values.append(left + right if op == "+" else left - right if op == "-" else left * right if op == "*" else left / right)
 
     def parse(self):
-        value = self._expr()
-        if self.i != len(self.tokens):
-            raise ValueError("trailing input")
-        return value
-
-    def _expr(self):
-        value = self._term()
-        while self._peek() in (("o", "+"), ("o", "-")):
-            op = self.tokens[self.i][1]
-            self.i += 1
-            rhs = self._term()
-            value = value + rhs if op == "+" else value - rhs
-        return value
-
-    def _term(self):
-        value = self._unary()
-        while self._peek() in (("o", "*"), ("o", "/")):
-            op = self.tokens[self.i][1]
-            self.i += 1
-            rhs = self._unary()
-            value = value * rhs if op == "*" else value / rhs
-        return value
-
-    def _unary(self):
-        kind, tok = self._peek()
-        if kind == "o" and tok in "+-":
-            self.i += 1
-            value = self._unary()
-            return -value if tok == "-" else value
-        return self._primary()
-
-    def _primary(self):
-        kind, tok = self._peek()
-        if kind == "n":
-            self.i += 1
-            return tok
-        if (kind, tok) == ("o", "("):
-            self.i += 1
-            value = self._expr()
-            if self._peek() != ("o", ")"):
-                raise ValueError("missing )")
-            self.i += 1
-            return value
-        raise ValueError("unexpected token")
+        """Value of the expression, with stacks of its own, so that any depth of signs and parentheses works."""
+        values, ops, wants_value = [], [], True
+        for kind, tok in self.tokens:
+            if kind == "n" or tok == "(":
+                if not wants_value:
+                    raise ValueError("missing operator")
+                if kind == "n":
+                    values.append(tok)
+                    wants_value = False
+                else:
+                    ops.append(tok)
+            elif wants_value:
+                if tok not in "+-":
+                    raise ValueError("missing value")
+                ops.append("plus" if tok == "+" else "minus")
+            else:
+                while ops and ops[-1] != "(" and (tok == ")" or self._rank[ops[-1]] >= self._rank[tok]):
+                    self._apply(ops.pop(), values)
+                if tok != ")":
+                    ops.append(tok)
+                    wants_value = True
+                elif not ops:
+                    raise ValueError("missing (")
+                else:
+                    ops.pop()
+        if wants_value or "(" in ops:
+            raise ValueError("incomplete")
+        while ops:
+            self._apply(ops.pop(), values)
+        return values[0]
 
 
 def evaluate_text(text) -> float | None:
@@ -118,11 +111,11 @@ def evaluate_text(text) -> float | None:
     s = str(text)
     if s == "" or s.lower() == "nan":
         return None
-    if s.isdecimal():
-        return float(int("".join(str(unicodedata.decimal(ch)) for ch in s)))
     try:
-        value = _Parser(s).parse()
-        out = float(value)
+        if s.isdecimal():
+            out = float("".join(str(unicodedata.decimal(ch)) for ch in s))
+        else:
+            out = float(_Parser(s).parse())
     except (ValueError, ZeroDivisionError, OverflowError, IndexError):
         return None
     if out != out or out in (float("inf"), float("-inf")):
@@ -148,6 +141,7 @@ def parse_amount(c, normalized: bool = False) -> Column:
     """Number of an amount cell: plain numbers in the JVM, the rest by the evaluator."""
     norm = col_of(c) if normalized else normalize_amount_text(c)
     plain = F.when(~is_missing_text(norm) & norm.rlike(_ASCII_NUMBER), norm.try_cast("double"))
+    plain = F.when(F.abs(plain) < float("inf"), plain)  # too long for a double
     evaluated = _evaluate_udf(F.when(needs_evaluation(norm), norm))
     return F.coalesce(plain, evaluated)
 

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import is_missing_text, normalize_amount_text, parse_amount
 from ordermill.schema import AMOUNT_COLUMNS
 
 
+def total(amount: str) -> Column:
+    """Sum of an amount column: exact for values below 10**22, which are added as decimals; greater ones are added as doubles."""
+    exact = F.col(amount).try_cast("decimal(28,6)")
+    rest = F.sum(F.when(exact.isNull(), F.col(amount)))
+    return F.when(rest.isNull(), F.sum(exact).cast("double")).otherwise(rest + F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)))
+
+
 def with_amount_texts(lines: DataFrame) -> DataFrame:
     return lines.select("*", *[normalize_amount_text(c).alias(f"{c}_text") for c in AMOUNT_COLUMNS])
 

@@ -63,11 +63,12 @@ def recognize_pages(uploads: DataFrame, recogniser: Callable[[bytes], Iterable])
         for pdf in batches:
             out = []
             for doc_id, upload_id, content in zip(pdf["doc_id"], pdf["upload_id"], pdf["content"]):
+                pages = []
                 try:
-                    pages = list(recogniser(bytes(content) if content is not None else b""))
-                except Exception as exc:  # one bad file must not fail the batch
-                    out.append((doc_id, upload_id, 0, None, None, f"{type(exc).__name__}: {exc}"))
-                    continue
+                    for page in recogniser(bytes(content) if content is not None else b""):
+                        pages.append(page)
+                except Exception as exc:  # one bad file must not fail the batch; its pages so far stay
+                    pages.append(exc)
                 for page_no, page in enumerate(pages):
                     if isinstance(page, Exception):
                         out.append((doc_id, upload_id, page_no, None, None, f"{type(page).__name__}: {page}"))

@@ -1,10 +1,10 @@
 """Recognised table rows to numbered order lines.
 
 Rows arrive as ``(doc_id, page_no, table_no, row_no, cells)``.  A document can be
-huge (a bulk order may hold a large share of all rows), so no step puts a whole
-document into one task: per-document facts come from aggregations with map-side
-combine, and ordered numbering uses windows over ``(doc_id, page_no)`` — a page
-is bounded in size — plus per-page offsets computed from page counts.
+huge (a bulk order may hold a large share of all rows), so rows are joined and
+ranked by ``(doc_id, page_no)`` only: a page is bounded in size.  What concerns a
+whole document, such as its widest row or a page's first line number, is worked
+out from one row per page.
 """
 
 from __future__ import annotations
@@ -32,17 +32,19 @@ def standardize_header(rows: DataFrame, keep_cells: bool = False) -> DataFrame:
     stay as data.  ``width`` is the number of cells.
     """
     rows = drop_empty_rows(rows)
-    # Integer aggregates only, so they run as hash aggregates with map-side
-    # combine; the first row is rank 1 of the first page in the page window.
-    per_doc = rows.groupBy("doc_id").agg(
-        F.min("page_no").alias("_first_page"),
-        F.max(F.size("cells")).alias("_max_width"),
+    # Facts are joined by page, like the window below, so a long document stays
+    # spread over many tasks.  Only the pages' own facts are gathered by document.
+    document = Window.partitionBy("doc_id")
+    per_page = rows.groupBy("doc_id", "page_no").agg(F.max(F.size("cells")).alias("_width")).select(
+        "doc_id", "page_no",
+        F.min("page_no").over(document).alias("_first_page"),
+        F.max("_width").over(document).alias("_max_width"),
     )
     # Rows sharing a position are ordered by their content, so the result
     # never depends on arrival order.
     in_page = Window.partitionBy("doc_id", "page_no").orderBy("table_no", "row_no", F.to_json("cells"))
     marked = (
-        rows.join(per_doc, "doc_id")
+        rows.join(per_page, ["doc_id", "page_no"])
         .withColumn("_page_rank", F.row_number().over(in_page))
     )
     is_header = (

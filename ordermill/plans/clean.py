@@ -70,7 +70,7 @@ def write_clean_stage(rows: DataFrame, docs: DataFrame, catalog_rows: DataFrame,
         "doc_id", "line_pos", "page_no", "table_no", "row_no", "width", *LINE_COLUMNS
     ).write.parquet(f"{out_dir}/rejects")
     clean = clean_lines(repaired_lines(classified, docs, catalog_rows))
-    clean.repartition("doc_id").sortWithinPartitions("doc_id", "line_pos").write.parquet(f"{out_dir}/clean_lines")
+    clean.repartitionByRange("doc_id", "line_pos").sortWithinPartitions("doc_id", "line_pos").write.parquet(f"{out_dir}/clean_lines")
     stored = rows.sparkSession.read.parquet(f"{out_dir}/clean_lines")
     classified.groupBy("row_class").count().write.parquet(f"{out_dir}/class_counts")
     return stored

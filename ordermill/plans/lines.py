@@ -136,7 +136,7 @@ def order_totals(spark, base_dir):
     rows = _rows(spark, base_dir).select("doc_id").distinct()
     seven = A.coerce_amounts(A.with_parsed_amounts(lines(spark, base_dir).filter(F.col("width") == 7)))
     sums = seven.groupBy("doc_id").agg(
-        F.sum(F.col("price_value").cast("decimal(38,6)")).alias("_prices"),
+        A.total("price_value").alias("_prices"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(~F.col("price_parsed")).alias("n_unparsed"),
     )

@@ -88,7 +88,7 @@ def explode_items(spark, base_dir):
 def summarize_orders(matched: DataFrame) -> DataFrame:
     """Per document: total, counts by route and flag, accepted products, least score."""
     return matched.groupBy("doc_id").agg(
-        F.sum(F.col("price_value").cast("decimal(38,6)")).cast("double").alias("prices"),
+        A.total("price_value").alias("prices"),
         F.count(F.lit(1)).alias("n_items"),
         F.count_if(F.col("route") == "accepted").alias("n_accepted"),
         F.count_if(F.col("route") == "review").alias("n_review"),
