@@ -14,6 +14,7 @@ Every byte is a piece too, with the worst score, hence every text decodes to its
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import math
 import os
@@ -31,7 +32,7 @@ from ordermill.llm.common import bound_batches
 SPACE = "▁"  # how piece models write a space
 MODEL_FILE = "piece_bpe_32k.model"
 #: Distinct words whose segmentations a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 #: Longer words are segmented one by one.
 LONG_WORD = 40
 
@@ -66,7 +67,7 @@ class PieceTable:
         self.pieces = {bytes([b]): (i, worst) for b, i in enumerate(byte_ids)} | pieces
         self.texts = texts
         self.longest = max(map(len, self.pieces))
-        self.encoders: dict[int, Encoder] = {}
+        self.code = hashlib.sha1(repr(sorted(self.pieces.items())).encode()).hexdigest()
 
     @classmethod
     def load(cls, path: str) -> PieceTable:
@@ -190,7 +191,7 @@ class Encoder:
 
     def _learn(self, data: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Segment new words and remember them."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > REMEMBERED or len(self.options) > REMEMBERED // 10:
             self._forget()
         new = np.flatnonzero([c not in self.known for c in codes.tolist()])
         found = []
@@ -244,6 +245,17 @@ class Encoder:
         return ids, begins[first], ranked
 
 
+_encoder: dict[tuple[str, int], Encoder] = {}
+
+
+def encoder_of(table: PieceTable, n: int) -> Encoder:
+    """The worker's encoder.  It is kept for later tasks, until one needs another model."""
+    if (table.code, n) not in _encoder:
+        _encoder.clear()
+        _encoder[table.code, n] = Encoder(table, n)
+    return _encoder[table.code, n]
+
+
 def apply_changes(ids: list[int], changes: list[dict]) -> list[int]:
     """The ids of another of the N best segmentations; ``changes`` are in order of position."""
     out = list(ids)
@@ -273,9 +285,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, n_best: int = 3
         pa.struct([("at", pa.int32()), ("n", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if n_best not in table.value.encoders:  # kept for the worker's next task
-            table.value.encoders[n_best] = Encoder(table.value, n_best)
-        encoder = table.value.encoders[n_best]
+        encoder = encoder_of(table.value, n_best)
         for batch in batches:
             texts = pc.fill_null(batch.column(1), "")
             spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
