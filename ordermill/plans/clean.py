@@ -201,6 +201,25 @@ def model_enrich(spark: SparkSession, base_dir: str, model_fn=None, model: str =
     )
 
 
+def unanswered_calls(calls: DataFrame, parsed: DataFrame) -> DataFrame:
+    """``calls`` (``doc_id, line_pos, task``) without a reply that parses, and how many failed replies each has."""
+    key = ["doc_id", "line_pos", "task"]
+    replies = parsed.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(
+        F.count("*").alias("_n"), F.bool_or("ok").alias("_ok"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+    return calls.join(replies, same, "left").filter("_ok IS NOT TRUE").select(
+        *key, F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_failed"))
+
+
+def pending_model_calls(spark, base_dir):
+    """Model calls that cleaning still needs: bad lines, header fields and photos without a usable reply."""
+    bad = classified_lines(tables.table_rows(spark, base_dir)).filter(F.col("row_class").isin("misaligned", "missing")).select(
+        "doc_id", "line_pos", F.when(F.col("row_class") == "missing", "fill").otherwise("realign").alias("task"))
+    whole = [table(spark, base_dir).select("doc_id").distinct().select("doc_id", F.lit(None).cast("int").alias("line_pos"), F.lit(task).alias("task"))
+             for table, task in ((tables.doc_headers, "header"), (tables.ocr_texts, "image"))]
+    return unanswered_calls(bad.unionByName(whole[0]).unionByName(whole[1]), MD.parse_model_json(tables.model_replies(spark, base_dir)))
+
+
 # DuckDB statements of what the text-collection query returns.
 COLLECT_TEXT_SQL = """
 SELECT doc_id, coalesce(list(raw ORDER BY text_pos, raw) FILTER (WHERE raw IS NOT NULL), []) AS texts,

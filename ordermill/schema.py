@@ -76,6 +76,14 @@ NAME_SYNONYMS = T.StructType([
     T.StructField("kind", T.StringType()),
 ])
 
+REVIEW_DECISIONS = T.StructType([
+    T.StructField("decision_id", T.LongType()),
+    T.StructField("catalog_id", T.StringType()),
+    T.StructField("item_name", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("decided_at", T.TimestampType()),
+])
+
 TABLES = {
     "po_files": PO_FILES,
     "table_rows": TABLE_ROWS,
@@ -85,6 +93,8 @@ TABLES = {
     "model_replies": MODEL_REPLIES,
     "catalog_rows": CATALOG_ROWS,
     "name_synonyms": NAME_SYNONYMS,
+    "order_files": PO_FILES,
+    "review_decisions": REVIEW_DECISIONS,
 }
 
 #: The seven line columns, in standard order.

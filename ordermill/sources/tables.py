@@ -42,3 +42,11 @@ def catalog_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def name_synonyms(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "name_synonyms")
+
+
+def order_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "order_files")
+
+
+def review_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "review_decisions")
