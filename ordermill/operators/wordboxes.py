@@ -4,34 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-VERTEX = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType())])
-WORD = T.StructType([
-    T.StructField("symbols", T.ArrayType(T.StringType())),
-    T.StructField("vertices", T.ArrayType(VERTEX)),
-])
-PARAGRAPH = T.StructType([T.StructField("words", T.ArrayType(WORD))])
-BLOCK = T.StructType([T.StructField("paragraphs", T.ArrayType(PARAGRAPH))])
-WORD_BOXES = T.StructType([
-    T.StructField("doc_id", T.StringType()),
-    T.StructField("page_no", T.IntegerType()),
-    T.StructField("blocks", T.ArrayType(BLOCK)),
-])
 
 
 def flatten_word_boxes(boxes: DataFrame) -> DataFrame:
     """One row per word: its symbols joined, and the centre of its box.
 
-    The centre is the floored midpoint of vertices 0 and 2 (opposite corners).
+    The centre is the floored midpoint of vertices 0 and 2 (opposite corners); the
+    service leaves a coordinate of 0 out, so null counts as 0.  A word without these
+    corners has no centre.
     """
     blocks = boxes.select("doc_id", "page_no", F.posexplode("blocks").alias("block_no", "b"))
     paras = blocks.select("doc_id", "page_no", "block_no", F.posexplode("b.paragraphs").alias("paragraph_no", "p"))
     words = paras.select("doc_id", "page_no", "block_no", "paragraph_no", F.posexplode("p.words").alias("word_no", "w"))
-    v0, v2 = F.get(F.col("w.vertices"), 0), F.get(F.col("w.vertices"), 2)
+    corners = [F.get(F.col("w.vertices"), i) for i in (0, 2)]
+
+    def centre(axis: str) -> F.Column:
+        low, high = [F.when(c.isNotNull(), F.coalesce(c[axis], F.lit(0))) for c in corners]
+        return F.floor((low + high) / 2).cast("int")
+
     return words.select(
         "doc_id", "page_no", "block_no", "paragraph_no", "word_no",
         F.array_join("w.symbols", "").alias("text"),
-        F.floor((v0.x + v2.x) / 2).cast("int").alias("center_x"),
-        F.floor((v0.y + v2.y) / 2).cast("int").alias("center_y"),
+        centre("x").alias("center_x"),
+        centre("y").alias("center_y"),
     )

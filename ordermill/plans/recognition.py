@@ -9,6 +9,7 @@ recogniser to :func:`ordermill.operators.recognize.recognize_pages` or
 from __future__ import annotations
 
 from ordermill.operators import recognize as RZ
+from ordermill.operators import wordboxes as WB
 from ordermill.sources import tables
 
 
@@ -22,3 +23,8 @@ def recognize_text(spark, base_dir, recogniser=None):
     """Text units of every admitted image upload from the given (or built-in) recogniser."""
     uploads = RZ.admitted_uploads(tables.po_files(spark, base_dir), "img")
     return RZ.recognize_text(uploads, recogniser or RZ.signature_check("img"))
+
+
+def flatten_word_boxes(spark, base_dir):
+    """Words of a vision service's nested boxes with their centre points."""
+    return WB.flatten_word_boxes(tables.word_boxes(spark, base_dir))

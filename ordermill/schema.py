@@ -76,6 +76,18 @@ NAME_SYNONYMS = T.StructType([
     T.StructField("kind", T.StringType()),
 ])
 
+WORD_BOXES = T.StructType([
+    T.StructField("doc_id", T.StringType()),
+    T.StructField("page_no", T.IntegerType()),
+    T.StructField("blocks", T.ArrayType(T.StructType([T.StructField("paragraphs", T.ArrayType(T.StructType([
+        T.StructField("words", T.ArrayType(T.StructType([
+            T.StructField("symbols", T.ArrayType(T.StringType())),
+            T.StructField("vertices", T.ArrayType(T.StructType([
+                T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType())]))),
+        ]))),
+    ])))]))),
+])
+
 REVIEW_DECISIONS = T.StructType([
     T.StructField("decision_id", T.LongType()),
     T.StructField("catalog_id", T.StringType()),
@@ -95,6 +107,7 @@ TABLES = {
     "name_synonyms": NAME_SYNONYMS,
     "order_files": PO_FILES,
     "review_decisions": REVIEW_DECISIONS,
+    "word_boxes": WORD_BOXES,
 }
 
 #: The seven line columns, in standard order.

@@ -50,3 +50,7 @@ def order_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "review_decisions")
+
+
+def word_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "word_boxes")

@@ -5,9 +5,11 @@ import datetime
 from pyspark.sql import functions as F
 
 from ordermill.operators.order_files import file_parts, read_parts
+from ordermill.operators.wordboxes import flatten_word_boxes
 from ordermill.plans.clean import unanswered_calls
 from ordermill.plans.order_files import same_orders
 from ordermill.plans.products import apply_decisions, drifted_names, monthly_prices, split_decisions
+from ordermill.schema import WORD_BOXES
 
 
 def _rows(df, *cols):
@@ -84,3 +86,9 @@ def test_calls_without_a_usable_reply_are_pending(spark):
         [("d", 1, "fill", False), ("d", 1, "fill", False), ("d", 2, "fill", False), ("d", 2, "fill", True), ("d", None, "header", True), ("e", 0, "header", True)],
         "doc_id string, line_pos int, task string, ok boolean")
     assert _rows(unanswered_calls(calls, replies)) == [("d", 1, "fill", 2), ("e", None, "header", 0)]
+
+
+def test_words_have_centres_with_missing_coordinates_as_zero(spark):
+    words = [(["a", "b"], [(None, 3), (9, 3), (9, 8), (0, 8)]), (["c"], [])]
+    boxes = spark.createDataFrame([("d", 0, [([(words,)],)])], WORD_BOXES)
+    assert _rows(flatten_word_boxes(boxes), "word_no", "text", "center_x", "center_y") == [(0, "ab", 4, 5), (1, "c", None, None)]
