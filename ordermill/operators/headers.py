@@ -56,7 +56,8 @@ def _first_present(keys: list[str], wide: dict) -> Column:
     return F.coalesce(*[wide[k] for k in keys])
 
 
-def _parse_date(raw: Column) -> Column:
+def parse_date(raw: Column) -> Column:
+    """The date that a text begins with, as year-month-day or year/month/day; else null."""
     pattern = r"\A([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})(?:\s|\z)"
     y = F.regexp_extract(raw, pattern, 1)
     m = F.regexp_extract(raw, pattern, 3)
@@ -98,7 +99,7 @@ def order_meta(merged: DataFrame, docs: DataFrame | None = None) -> DataFrame:
         "doc_id",
         strip_ws(first_key(CUSTOMER_KEYS)).alias("customer_name"),
         raw_date.alias("raw_date"),
-        _parse_date(raw_date).alias("order_date"),
+        parse_date(raw_date).alias("order_date"),
         status.alias("status"),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.html import table_rows_udf
-from ordermill.functions.text import remove_ws
+from ordermill.operators import header_names as HN
 from ordermill.operators import headers as H
 from ordermill.operators import model as MD
 from ordermill.operators import repair as RP
@@ -17,17 +17,6 @@ from ordermill.schema import LINE_COLUMNS
 from ordermill.session import materialize, work_dir
 from ordermill.sources import tables
 
-#: Header labels (white space removed, Latin lower-cased) naming each line column.
-HEADER_ALIASES = {
-    "item_no": ["項次", "序號", "no"],
-    "item_code": ["品號", "料號", "code"],
-    "item_name": ["品名", "item"],
-    "quantity": ["數量", "訂購量", "qty"],
-    "unit": ["單位", "unit"],
-    "unit_price": ["單價", "unitprice"],
-    "price": ["小計", "金額", "amount"],
-}
-
 
 def classified_lines(rows: DataFrame) -> DataFrame:
     """Unfolded lines of a rows stage with their row class."""
@@ -84,6 +73,13 @@ def clean_table_lines(spark, base_dir):
     )
 
 
+def clean_lines_by_header_name(spark, base_dir):
+    """Clean the stored rows stage with columns read by their header names; repeated headers are dropped."""
+    docs = ingest(tables.po_files(spark, base_dir))
+    rows = materialize(HN.order_by_names(tables.table_rows(spark, base_dir)), "named_rows")
+    return write_clean_stage(rows, docs, tables.catalog_rows(spark, base_dir), work_dir(spark, "clean_by_name"))
+
+
 def realign_rows(spark, base_dir):
     """Misaligned lines with their values moved back to their columns, and how it went."""
     classified = classified_lines(tables.table_rows(spark, base_dir))
@@ -113,12 +109,9 @@ def map_header_aliases(spark, base_dir):
     """Per document, its header labels mapped to line columns by name."""
     rows = R.drop_empty_rows(tables.table_rows(spark, base_dir))
     header = rows.groupBy("doc_id").agg(F.min_by("cells", F.struct("page_no", "table_no", "row_no")).alias("header"))
-    mapping = F.create_map(*[x for col, labels in HEADER_ALIASES.items() for label in labels
-                             for x in (F.lit(label), F.lit(col))])
-    columns = F.transform("header", lambda h: mapping[F.lower(remove_ws(h))])
+    columns = HN.column_names("header")
     standard = F.array(*[F.lit(c) for c in LINE_COLUMNS])
-    present = F.filter(columns, lambda c: c.isNotNull())
-    by_name = (F.size(present) == 7) & (F.size(F.array_distinct(present)) == 7)
+    by_name = HN.names_every_column(columns)
     out = header.select("doc_id", "header", columns.alias("columns"))
     return out.select(
         "doc_id", "header", "columns", by_name.alias("by_name"),

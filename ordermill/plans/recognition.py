@@ -28,3 +28,8 @@ def recognize_text(spark, base_dir, recogniser=None):
 def flatten_word_boxes(spark, base_dir):
     """Words of a vision service's nested boxes with their centre points."""
     return WB.flatten_word_boxes(tables.word_boxes(spark, base_dir))
+
+
+def lines_from_word_boxes(spark, base_dir):
+    """Text lines of photographed orders, rebuilt from a vision service's word boxes."""
+    return WB.text_lines(tables.word_boxes(spark, base_dir))
