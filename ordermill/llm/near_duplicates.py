@@ -145,7 +145,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         labelled = members.join(labels, "node")
         best = labelled.groupBy("slot", "label").agg(F.max(F.struct("score", (-F.xxhash64("node")).alias("tie"), "node")).alias("best"))
         ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("slot").orderBy(F.desc("best"))))
-        central = ranked.filter(F.col("rank") <= pivots).select("slot", F.col("best.node").alias("pivot"), F.col("label").alias("other"))
+        # Stored, so that the join below can split a slot that very many classes share.
+        central = materialize(ranked.filter(F.col("rank") <= pivots).select(
+            "slot", F.col("best.node").alias("pivot"), F.col("label").alias("other")), "minmax-pivots")
         pairs = labelled.join(central, "slot").filter("label <> other").select(
             F.least("node", "pivot").alias("src"), F.greatest("node", "pivot").alias("dst")).distinct()
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["src", "dst"], "left_anti"), "minmax-pairs")
