@@ -134,11 +134,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     members = slots.join(shared, "slot")
     central = members.groupBy("node").agg(F.sum("size").alias("score"))
     members = materialize(members.select("slot", "node").distinct().join(central, "node"), "minmax-members")
+    # Stored, so that Spark knows the size of the ids and shuffles texts only if these are many.
+    nodes = materialize(members.select("node").distinct(), "minmax-nodes")
     texts = materialize(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-        .join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi"), "minmax-texts")
+        .join(nodes.withColumnRenamed("node", "id"), "id", "left_semi"), "minmax-texts")
 
-    nodes = members.select("node").distinct()
     # Rows that share an id are one document, hence one component, without a link between them.
     labels, links, tried, pivots = nodes.withColumn("label", F.col("node")), None, None, 1
     while True:
