@@ -1,9 +1,8 @@
 """Removing lines that other documents, or the same one, already have.
 
 Lines are compared by their words, with A-Z in lower case.  Of equal lines in the whole
-corpus the first stays: that of the least document id, then the least position.  Short
-lines repeat by chance, so a stretch of repeated lines goes only if it has at least
-``least_words`` words together.
+corpus the first stays: that of the least document id, then the least position.  Every
+later one goes, however short it is.
 """
 
 from __future__ import annotations
@@ -35,11 +34,13 @@ def _lines(texts: textscan.Texts) -> tuple[np.ndarray, ...]:
     return text_of[first], line[first], counts, np.add.reduceat(textscan.mix(hashes + textscan.mix(place)), first)
 
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_words: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Texts without repeated lines: ``id_col, text_col, removed`` per row.
 
     ``removed`` lists where the lines that went were in the original text, as ``start``
-    and ``end`` in code points with the end exclusive; a line goes with its line break.
+    and ``end`` in code points with the end exclusive; a line goes with its line break and
+    the blank lines after it.  With a greater ``least_words``, repeated lines next to each
+    other stay if they have fewer words together.
     Rows repeated with one id and text count as one document and are treated alike.  Rows
     without an id come last in rank.  Null texts stay null; other columns are ignored.
     """

@@ -157,7 +157,7 @@ def test_repeated_lines_go_with_their_offsets(spark):
     passage, other = prose(1, 60), prose(2, 60)
     rows = [(1, f"start\n{passage}\nend"), (2, f"To.\n{passage.upper()}\nfin"), (3, f"{other}\nTo."), (4, f"x\n{other}\n{passage}"), (4, f"x\n{other}\n{passage}")]
     got = {r.doc_id: r for r in repeated_lines.drop_repeated_lines(docs(spark, rows)).collect()}
-    assert {i: r.text for i, r in got.items()} == {1: rows[0][1], 2: "To.\nfin", 3: rows[2][1], 4: "x"}
+    assert {i: r.text for i, r in got.items()} == {1: rows[0][1], 2: "To.\nfin", 3: other, 4: "x"}
     for i, text in rows:
         kept, at = "", 0
         for s in got[i].removed:
@@ -165,6 +165,13 @@ def test_repeated_lines_go_with_their_offsets(spark):
         assert (kept + text[at:]).rstrip("\n") == got[i].text
 
 
+def test_short_repeated_lines_go_too(spark):
+    rows = [(1, "Home\nfirst text"), (2, "home\nRead more about it\nsecond text"), (3, "third text\nRead more about it\nHome\nHome")]
+    got = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(docs(spark, rows)).collect()}
+    assert got == {1: "Home\nfirst text", 2: "Read more about it\nsecond text", 3: "third text"}
+    assert {r.text for r in repeated_lines.drop_repeated_lines(docs(spark, rows), least_words=9).collect()} == {t for _, t in rows}
+
+
 def test_licences_follow_the_order_of_rules(spark):
     s = licenses.SENTENCES
     bsd = "\n * ".join(["/*", s["GrantBSD"], "1. " + s["SourceBSD"], "2. " + s["BinaryBSD"]])
