@@ -1,7 +1,8 @@
 """Licences named or quoted in texts, recognised by their sentences.
 
-A text is cut into sentences, each is normalised and looked up among known licence
-sentences, and the identifiers found, in order, are matched against rules.  A rule is an
+The places where a sentence may begin or end are marked in a text, and known licence
+sentences are looked up between them, however their lines are wrapped.  The identifiers
+found, in order, are matched against rules.  A rule is an
 ordered list of identifiers.  Rules are tried from the most specific on, and a sentence
 that one has used is gone for the next, so the sentences that BSD-3-Clause shares with
 BSD-2-Clause don't report both.
@@ -11,6 +12,8 @@ Everything runs as SQL expressions on one row per text, without a shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,16 +64,19 @@ RULES = [
     ("Unlicense", ["GrantUnlicense"]),
 ]
 
-#: Sentences end at a mark before white space, at an empty line, and before a line that begins like a sentence or a list item.
-BREAKS = r"(?<=[.;:!?])\s+|\n\s*\n|\n(?=[\s#/*;-]*(?:[A-Z][a-z]|[0-9]+[.)]|\([a-z0-9]\)))"
-#: Only sentences with one of these can be known ones.
-HINT = r"(?i)licen[sc]|permi|redistribut|copyright|without warranty|free software|public domain|neither the name|mozilla"
+#: Sentences end at a mark before white space, at an empty line, and before a line that begins like a sentence or a list item;
+#: a list mark after that stands by itself.
+BREAKS = (r"(?:^|(?<=[.;:!?])\s+|\n\s*\n|\n(?=[\s#/*;-]*(?:[A-Z][a-z]|[0-9]+[.)]|\([a-z0-9]\))))"
+          r"([\s#/*;-]*(?:[0-9]+[.)](?![0-9])|\([a-z0-9]\)))?")
+#: Every known sentence has one of these, so texts without any are passed over.
+HINT = r"(?i)licen[sc]e|permission|redistribut|copyright|warranty|domain"
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, without comment and list marks before the sentence, words and numbers parted by single spaces."""
-    plain = F.regexp_replace(sentence, r"^[\s#/*;-]*(?:[0-9]+[.)]|\([a-z0-9]\))?\s*|\n[\s#/*;]*", " ")
-    return F.trim(F.lower(F.regexp_replace(plain, r"[^\p{L}\p{N}.]+|\.(?![0-9])", " "))).alias("sentence")
+def normalised(text: Column) -> Column:
+    """Words and numbers in lower case, parted by a line break where a sentence may end and by a space elsewhere."""
+    marked = F.regexp_replace(text, BREAKS, "\x1e$1\x1e")
+    plain = F.lower(F.regexp_replace(marked, r"[^\p{L}\p{N}.\x1e]+|\.(?![0-9])", " "))
+    return F.concat(F.regexp_replace(F.regexp_replace(plain, " *\x1e[ \x1e]*", "\n"), " +", " "), F.lit("\n"))
 
 
 def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -81,11 +87,14 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rule uses stays visible in the first only.  Null and empty texts have two empty
     arrays.  Repeated rows get the same arrays.
     """
-    names, texts = zip(*SENTENCES.items(), strict=True)
-    squeezed = lambda s: F.regexp_replace(normalised(s), " +", " ")
-    known = F.map_from_arrays(F.array(*(squeezed(F.lit(t)) for t in texts)), F.array(*map(F.lit, names)))
-    likely = F.filter(F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), BREAKS), lambda s: s.rlike(HINT))
-    found = F.filter(F.transform(likely, lambda s: F.try_element_at(known, squeezed(s))), lambda name: name.isNotNull())
+    # A known sentence may itself be broken anywhere, by its own marks or by the width of a line.
+    words = {" ".join(re.findall(r"[^\W_]+(?:\.[0-9]+)*", sentence.lower())): name for name, sentence in SENTENCES.items()}
+    any_known = "|".join(re.escape(w).replace("\\ ", "[ \n]") for w in sorted(words, key=len, reverse=True))
+    known = F.create_map(*(F.lit(x) for pair in words.items() for x in pair))
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    seen = F.regexp_extract_all(normalised(text), F.lit(f"(?<=\n)(?:{any_known})(?= ?\n)"), F.lit(0))
+    found = F.when(text.rlike(HINT), F.transform(seen, lambda s: F.element_at(known, F.translate(s, "\n", " "))))
+    found = F.coalesce(found, F.array().cast("array<string>"))
 
     # A rule fits if its sentences follow each other, others in between or not; identifiers are words in a string.
     between = r"((?: \w+)*?)"

@@ -172,6 +172,21 @@ def test_short_repeated_lines_go_too(spark):
     assert {r.text for r in repeated_lines.drop_repeated_lines(docs(spark, rows), least_words=9).collect()} == {t for _, t in rows}
 
 
+def test_every_licence_sentence_is_found_however_it_is_wrapped(spark):
+    rows, want = [], {}
+    for name, sentence in licenses.SENTENCES.items():
+        words = sentence.split()
+        for text in (sentence, "\n".join(words), *(" ".join(words[:k]) + "\n * " + " ".join(words[k:]) for k in range(1, len(words)))):
+            want[len(rows)] = [name]
+            rows.append((len(rows), f"/* Some program.\n * {text}\n\n */ int main"))
+    want[len(rows)] = []
+    rows.append((len(rows), "Nothing here was ever licensed under the MIT License."))
+    got = {r.doc_id: r for r in licenses.find_licenses(docs(spark, rows)).collect()}
+    assert {i: r._sentences for i, r in got.items()} == want
+    alone = {parts[0]: name for name, parts in reversed(licenses.RULES) if len(parts) == 1}
+    assert all(got[i]._licenses == [alone[n[0]]] for i, n in want.items() if n and n[0] in alone)
+
+
 def test_licences_follow_the_order_of_rules(spark):
     s = licenses.SENTENCES
     bsd = "\n * ".join(["/*", s["GrantBSD"], "1. " + s["SourceBSD"], "2. " + s["BinaryBSD"]])
