@@ -13,6 +13,8 @@ Offsets count code points and the end is exclusive.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,10 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # A match can only begin where a run of digits does, so a long run is passed once.
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])++")
+DIGITS = re.compile(r"[0-9]++")
+#: Parts of a longer number that may be personal by themselves: groups as on cards and phones, and runs without a space.
+PARTS = [re.compile(r"[0-9]{3}[ -][0-9]{3}[ -][0-9]{4}(?![0-9])"), re.compile(r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}(?![0-9])"),
+         re.compile(r"[0-9]{4}(?:[ -][0-9]{4}){3}(?![0-9])"), re.compile(r"(?<!-)[0-9]++(?:-[0-9]++)*+")]
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+")
 PERSON = re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Señor|Señora)\b\.? ([A-ZÄÖÜÉÑ][^\W\d_]+(?: [A-ZÄÖÜÉÑ][^\W\d_]+)?)")
@@ -87,6 +93,45 @@ def base_spans(text: str) -> tuple[dict[str, list[tuple[int, int]]], list[tuple[
     return found, others
 
 
+def _personal(number: str) -> bool:
+    """Whether a number has the digits of a card or the groups of a phone or social security number."""
+    digits = re.sub("[^0-9]", "", number)
+    return (13 <= len(digits) <= 19 and luhn(digits)) or bool(re.fullmatch(r"\d{3}-\d{2}-\d{4}|\d{3}[ -]\d{3}[ -]\d{4}", number))
+
+
+def _outside(spans: Iterable[tuple[int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans that overlap none of ``taken``; both are sorted."""
+    out, t = [], 0
+    for start, end in spans:
+        while t < len(taken) and taken[t][1] <= start:
+            t += 1
+        if t == len(taken) or taken[t][0] >= end:
+            out.append((start, end))
+    return out
+
+
+def _numbers(text: str, others: list[tuple[int, int]], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Long numbers with their separators, without what is taken; a part that looks personal by itself stands alone."""
+    free = set(_outside((m.span() for s, e in others for m in DIGITS.finditer(text, s, e)), taken))
+    for first, last in others:
+        stretches, joined = [], False
+        for m in DIGITS.finditer(text, first, last):
+            if m.span() in free:
+                stretches.append((stretches.pop()[0] if joined else m.start(), m.end()))
+            joined = m.span() in free
+        for start, end in stretches:
+            cuts, at = [start], start
+            for m in DIGITS.finditer(text, start, end) if not _personal(text[start:end]) else ():
+                part = next((p for r in PARTS if m.start() >= at and (p := r.match(text, m.start(), end)) and _personal(p[0])), None)
+                if part:
+                    cuts += part.span()
+                    at = part.end()
+            for s, e in pairwise([*cuts, end]):
+                s, e = s + len(text[s:e]) - len(text[s:e].lstrip(" -")), s + len(text[s:e].rstrip(" -"))
+                if e - s > 6:
+                    yield s, e
+
+
 def _votes(kind: str, text: str, start: int, end: int) -> tuple[str, str]:
     """A candidate's votes (0: personal, 1: not, 2: abstains) and its features (0 or 1 each)."""
     span, before, after = text[start:end], text[max(0, start - 30) : start].lower(), text[end : end + 1]
@@ -95,7 +140,7 @@ def _votes(kind: str, text: str, start: int, end: int) -> tuple[str, str]:
     if kind == "secret":
         shaped = 0 if letters and 4 * n_digits >= len(span) and len(span) >= 32 else 1 if n_digits < 3 or not letters else 2
     elif kind == "number":
-        shaped = 0 if (13 <= n_digits <= 19 and luhn(re.sub("[^0-9]", "", span))) or re.fullmatch(r"\d{3}-\d{2}-\d{4}|\d{3}[ -]\d{3}[ -]\d{4}", span) else 1
+        shaped = 0 if _personal(span) else 1
     else:
         shaped = 0 if " " in span else 2
     listed = 0 if BEFORE[kind].search(before) else 2
@@ -116,8 +161,9 @@ def find_spans(text: str | None) -> tuple[str, list[dict]]:
     text = text or ""
     found, others = base_spans(text)
     taken = sorted(s for spans in found.values() for s in spans)
-    near = [("secret", *m.span()) for m in SECRET.finditer(text) if any(map(str.isdigit, m[0]))]
-    near += [("number", s + m.start(), s + m.end()) for s, e in others for m in re.finditer(r"[0-9-]{7,}", text[s:e])]
+    secrets = _outside((m.span() for m in SECRET.finditer(text) if any(map(str.isdigit, m[0]))), taken)
+    near = [("secret", *span) for span in secrets]
+    near += [("number", *span) for span in _numbers(text, others, sorted(taken + secrets))]
     near += [("person", *m.span(1)) for m in PERSON.finditer(text)]
     near.sort(key=lambda c: (c[1], -c[2]))
     candidates, free, t = [], 0, 0

@@ -138,6 +138,21 @@ def test_personal_data_is_redacted_and_secrets_are_learnt(spark):
     assert all(clean[i] == t for i, t in rows if 100 <= i < 200)
 
 
+def test_numbers_grouped_by_spaces_are_redacted(spark):
+    # The numbers are made up for the test.
+    numbers = ["555 123 4567", "3782 822463 10005", "123-45-6789"]
+    rows = [(k, f"{prose(k, 5)} my card or phone: {numbers[k % 3]} {prose(k, 3)}") for k in range(90)] + [(100 + k, prose(k, 12)) for k in range(30)]
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs(spark, rows)).collect()}
+    assert clean == {i: t.replace(numbers[i % 3], "<number>") for i, t in rows}
+
+
+@pytest.mark.parametrize("text, want", [
+    ("room 12 555 123 4567 now", ["555 123 4567"]), ("2024 378282246310005", ["378282246310005"]), ("id 1234 5678 90", ["1234 5678 90"]),
+    ("10.0.0.1 1234567", ["1234567"]), ("2024 1234567abcdefabcdefabcdef", ["1234567abcdefabcdefabcdef"])])
+def test_a_number_is_a_candidate_beside_others(text, want):
+    assert [text[c["start"] : c["end"]] for c in personal_data.find_spans(text)[1]] == want
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     items = [(k, prose(1000 + k, 30)) for k in range(20)] + [(50, "just six short words of text"), (51, None)]
     rows = [(k, prose(k, 40)) for k in range(20)]
