@@ -2,9 +2,10 @@
 
 A seed is a fixed mask over twelve successive words of which only eight count, so a
 passage is still met where some of its words were replaced.  All windows of the
-benchmark are hashed under each mask and joined with the windows of every text.  Each
-hit lines a text up with an item; the words around it are then compared one by one, and
-the stretch that agrees best decides.
+benchmark are hashed under each mask and joined with the windows of every text.  Whole
+items are also cut into one block more than words may be replaced, so one block is left
+as it was and no such item is missed.  Each hit lines a text up with an item; the words
+around it are then compared one by one.
 
 The benchmark side of the join is sent to the workers in blocks of bounded size; a
 larger benchmark takes more passes over the texts.
@@ -23,10 +24,12 @@ from ordermill.llm.common import bound_batches
 
 #: Word positions that count.  With one word in five replaced, some window of a 30-word passage still hits in 99 of 100 cases.
 MASKS = [(0, 1, 2, 4, 7, 8, 10, 11), (0, 1, 3, 4, 5, 8, 9, 11), (0, 2, 3, 6, 7, 9, 10, 11), (0, 1, 2, 3, 4, 5, 6, 7)]
-#: Shorter items are compared as wholes; those below this many words are too common to look for.
+#: Items below this many words are too common to look for.
 LEAST_WORDS = 5
-#: A stretch counts with so many equal words, or this share of a shorter item, if at most a quarter of it differs.
-LEAST_EQUAL, LEAST_SHARE = 12, 0.8
+#: An item counts if at most one word in so many is replaced.
+REPLACED = 5
+#: A part of an item counts with so many equal words, if at most a quarter of it differs.
+LEAST_EQUAL = 12
 #: Most bytes of benchmark text in one block.
 BLOCK_BYTES = 8 << 20
 
@@ -59,14 +62,16 @@ class Benchmark:
         sizes = np.concatenate([f.counts for _, _, f in parts]) if parts else np.empty(0, np.int64)
         self.first = np.concatenate(([0], np.cumsum(sizes)))
         self.item_of = np.repeat(np.arange(len(sizes)), sizes)
-        short = sorted({int(n) for n in sizes if LEAST_WORDS <= n <= MASKS[0][-1]})
-        self.masks = MASKS + [tuple(range(n)) for n in short]
+        edges = [self.first[k] + np.arange(n // REPLACED + 2) * n // (n // REPLACED + 1) for k, n in enumerate(sizes) if n >= LEAST_WORDS]
+        starts = np.concatenate([e[:-1] for e in edges]) if edges else np.empty(0, np.int64)
+        lengths = np.concatenate([np.diff(e) for e in edges]) if edges else np.empty(0, np.int64)
+        self.masks = MASKS + [tuple(range(n)) for n in np.unique(lengths).tolist()]
         self.tables = []
-        for mask in self.masks:
+        for k, mask in enumerate(self.masks):
             seeds, at = _seeds(self.hashes, self.item_of, mask)
-            if mask not in MASKS:  # only items of this very length
-                whole = sizes[self.item_of[at]] == len(mask)
-                seeds, at = seeds[whole], at[whole]
+            if k >= len(MASKS):  # only the blocks of this length
+                block = np.isin(at, starts[lengths == len(mask)])
+                seeds, at = seeds[block], at[block]
             order = np.argsort(seeds)
             maybe = np.zeros(1 << 20, bool)
             maybe[(seeds >> np.uint64(44)).astype(np.int64)] = True
@@ -86,6 +91,8 @@ class Benchmark:
             where = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             lines.append(np.stack([np.repeat(at, times), places[where]]))
         at, place = np.concatenate(lines, axis=1)
+        likely = self._likely(hashes, found.first[text_of[at]], found.first[text_of[at] + 1], place, at - place)
+        at, place = at[likely], place[likely]
         # All hits that line up a text and an item in the same way are one case.
         cases = np.unique(np.stack([text_of[at], self.item_of[place], at - place]), axis=1) if at.size else np.empty((3, 0), np.int64)
         out: list[dict] = [{} for _ in range(len(texts))]
@@ -95,17 +102,38 @@ class Benchmark:
                 out[text][item] = best
         return [[stretches[i] for i in sorted(stretches)] for stretches in out]
 
+    def _likely(self, hashes: np.ndarray, start: np.ndarray, end: np.ndarray, place: np.ndarray, shift: np.ndarray) -> np.ndarray:
+        """The hits around which enough words are equal, in any order of equal and differing ones."""
+        item = self.item_of[place]
+        low, high = np.maximum(self.first[item], start - shift), np.minimum(self.first[item + 1], end - shift)
+        size = self.first[item + 1] - self.first[item]
+        need, n = np.minimum(LEAST_EQUAL, size - size // REPLACED), high - low
+        total, out, begin = np.concatenate(([0], np.cumsum(n))), [], 0
+        while begin < len(n):  # some million words at a time
+            stop = max(begin + 1, int(np.searchsorted(total, total[begin] + (1 << 21), "right")) - 1)
+            first = total[begin:stop] - total[begin]
+            own = np.arange(total[stop] - total[begin]) + np.repeat(low[begin:stop] - first, n[begin:stop])
+            equal = hashes[own + np.repeat(shift[begin:stop], n[begin:stop])] == self.hashes[own]
+            out.append(begin + np.flatnonzero(np.add.reduceat(equal, first, dtype=np.int64) >= need[begin:stop]))
+            begin = stop
+        return np.concatenate(out) if out else np.empty(0, np.int64)
+
     def _compare(self, hashes: np.ndarray, start: int, end: int, item: int, shift: int) -> dict | None:
         low, high = max(self.first[item], start - shift), min(self.first[item + 1], end - shift)
         equal = hashes[low + shift : high + shift] == self.hashes[low:high]
-        # The stretch with the greatest sum, where a differing word costs three equal ones.
-        sums = np.concatenate(([0], np.cumsum(np.where(equal, 1, -3))))
-        least = np.minimum.accumulate(sums)
-        stop = int(np.argmax(sums - least))
-        begin = int(np.flatnonzero(sums[: stop + 1] == least[stop])[-1])
-        n_equal, size = int(equal[begin:stop].sum()), self.first[item + 1] - self.first[item]
-        if n_equal < min(LEAST_EQUAL, LEAST_SHARE * size):
-            return None
+        size = self.first[item + 1] - self.first[item]
+        n_equal = int(equal.sum())
+        if n_equal >= size - size // REPLACED:
+            begin, stop = int(np.argmax(equal)), len(equal) - int(np.argmax(equal[::-1]))
+        else:
+            # The stretch with the greatest sum, where a differing word costs three equal ones.
+            sums = np.concatenate(([0], np.cumsum(np.where(equal, 1, -3))))
+            least = np.minimum.accumulate(sums)
+            stop = int(np.argmax(sums - least))
+            begin = int(np.flatnonzero(sums[: stop + 1] == least[stop])[-1])
+            n_equal = int(equal[begin:stop].sum())
+            if n_equal < LEAST_EQUAL:
+                return None
         return {"item": self.items[item], "first_word": int(low + shift + begin - start), "n_words": stop - begin, "n_equal": n_equal}
 
 

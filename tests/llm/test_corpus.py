@@ -168,6 +168,20 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontaminate.drop_contaminated(docs(spark, rows), benchmark).count() == 20
 
 
+def test_no_item_with_a_fifth_of_its_words_replaced_is_missed(spark):
+    rng = random.Random(8)
+    items = [(k, prose(2000 + k, rng.choice([5, 9, 12, 15, 20, 30, 61]))) for k in range(60)]
+    rows = []
+    for k, text in items * 5:
+        words = text.split()
+        for at in rng.sample(range(len(words)), len(words) // 5):
+            words[at] = "other"
+        rows.append((len(rows), f"{prose(k, 20)} {' '.join(words)} {prose(k + 1, 5)}"))
+    found = decontaminate.contaminated(docs(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item) for r in found) == [(i, i % 60) for i, _ in rows]
+    assert all(r.n_equal == len(items[r.item][1].split()) - len(items[r.item][1].split()) // 5 for r in found)
+
+
 def test_repeated_lines_go_with_their_offsets(spark):
     passage, other = prose(1, 60), prose(2, 60)
     rows = [(1, f"start\n{passage}\nend"), (2, f"To.\n{passage.upper()}\nfin"), (3, f"{other}\nTo."), (4, f"x\n{other}\n{passage}"), (4, f"x\n{other}\n{passage}")]
