@@ -10,8 +10,12 @@ slot, classes are compared with its most central class only (the one that shares
 most slots with others, hence the one nearest to the group's common text), not
 with each other.  Links are confirmed on the full shingle sets.  Further passes
 compare what is still apart in a slot with the central classes of its other
-components, until a pass finds no link.  So work grows with the number of
+components, until a pass finds no link.  So most of the work grows with the number of
 documents, also in a group that holds a third of them.
+
+What is then still apart in a common slot is compared by an exact filter: two similar
+sets have one of their rarest shingles in common, early enough in both.  All pairs that
+pass it are confirmed, so no link between documents of one slot is lost.
 """
 
 from __future__ import annotations
@@ -110,6 +114,61 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
         compare, f"src {id_type}, dst {id_type}").distinct()
 
 
+def _rarest(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``id, label, n, place, shingle``: as many of each set's rarest shingles as similar sets can't all differ in.
+
+    ``place`` counts from the rarest of the ``n`` shingles.  How rare one is comes from counts by
+    a part of its hash; any order works that is the same for all sets.
+    """
+    id_type = texts.schema["id"].dataType.simpleString()
+
+    def bucket(shingles: np.ndarray) -> np.ndarray:
+        return (textscan.mix(shingles) >> np.uint64(44)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, part in textscan.slices(batch.column(2)):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(bucket(_shingles(part, width)[0]), return_counts=True))], names=["bucket", "n"])
+
+    counts = texts.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()  # at most 2^20 rows
+    table = np.zeros(1 << 20, np.int64)
+    table[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+    sent = texts.sparkSession.sparkContext.broadcast(table)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, _, part in textscan.slices(batch.column(2)):
+                shingles, text_of = _shingles(part, width)
+                order = np.lexsort((shingles, sent.value[bucket(shingles)], text_of))
+                shingles, text_of = shingles[order], text_of[order]
+                sizes = np.bincount(text_of, minlength=len(part))
+                place, n = np.arange(len(shingles)) - (np.cumsum(sizes) - sizes)[text_of], sizes[text_of]
+                early = np.flatnonzero(place <= n + (-percent * n) // 100)
+                rows = pa.array(text_of[early] + begin)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(n[early]), pa.array(place[early]), pa.array(shingles[early].view(np.int64))],
+                    names=["id", "label", "n", "place", "shingle"])
+
+    return texts.mapInArrow(pick, f"id {id_type}, label {id_type}, n bigint, place bigint, shingle bigint")
+
+
+def _apart(members: DataFrame, labels: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """All ``src, dst`` pairs with different labels that can be similar, of the documents in slots with several labels."""
+    labelled = members.join(labels, "node")
+    several = labelled.groupBy("slot").agg(F.min("label").alias("a"), F.max("label").alias("b")).filter("a <> b")
+    nodes = labelled.join(several, "slot", "left_semi").select(F.col("node").alias("id"), "label").distinct()
+    own = materialize(texts.join(nodes, "id").select("id", "label", "text"), "minmax-apart")
+    rare = materialize(_rarest(own, width, percent), "minmax-rarest")
+    # One side leaves out the most common label of a shingle, so a large group is not paired with itself.
+    shared = rare.groupBy("shingle").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.mode("label").alias("main")).filter("a <> b")
+    left = rare.join(shared.select("shingle", "main"), "shingle").filter("label <> main").select(
+        "shingle", F.col("id").alias("src"), F.col("label").alias("other"), F.col("n").alias("size"), F.col("place").alias("at"))
+    # No more can be in common than what follows the first common shingle in either set.
+    return left.join(rare, "shingle").filter("label <> other").filter(
+        f"{100 + percent} * least(n - place, size - at) >= {percent} * (n + size)").select(
+        F.least("src", "id").alias("src"), F.greatest("src", "id").alias("dst")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets overlap: ``id_col, n_shingles, component_id, kept`` per row.
 
@@ -153,13 +212,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
             F.least("node", "pivot").alias("src"), F.greatest("node", "pivot").alias("dst")).distinct()
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["src", "dst"], "left_anti"), "minmax-pairs")
         found = materialize(_confirm(pairs, texts, width, percent), "minmax-links")
+        tried = pairs if tried is None else tried.unionByName(pairs)
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
-        tried = pairs if tried is None else tried.unionByName(pairs)
         labels = materialize(connected_components(nodes, links, []), "minmax-labels")
         pivots = 3
 
+    pairs = materialize(_apart(members, labels, texts, width, percent).join(tried, ["src", "dst"], "left_anti"), "minmax-pairs")
+    found = materialize(_confirm(pairs, texts, width, percent), "minmax-links")
+    if not found.isEmpty():
+        labels = materialize(connected_components(nodes, found if links is None else links.unionByName(found), []), "minmax-labels")
+
     groups = classes.select(*same, "node").join(labels, "node", "left").select(
         *same, F.coalesce("label", "node").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))

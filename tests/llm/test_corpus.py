@@ -80,6 +80,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert Counter(r.doc_id for r in stay.filter("doc_id IS NOT NULL").collect()) == Counter({i for i in label if label[i] == i})
 
 
+def test_no_pair_is_lost_among_documents_with_common_text(spark):
+    common, rows = prose(1, 600), []
+    for k in range(300):
+        both = prose(3000 + k, 44)
+        rows += [(2 * k + j, f"{common} {both} {prose(5000 + 2 * k + j, 46)}") for j in (0, 1)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs(spark, rows), 3, 85).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
 def test_quality_counts_equal_plain_ones_and_votes_decide(spark):
     rng = random.Random(5)
     texts = ["".join(rng.choices(["ab ", "AB\n", "#", "|", "é", "\n", "c d e f g h i j\n"], k=rng.randint(0, 60))) for _ in range(300)]
