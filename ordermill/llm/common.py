@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 #: Most bytes of an Arrow batch: long texts come in small batches, so a worker's memory stays bounded.
@@ -17,3 +18,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a corpus folder."""
     bound_batches(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+def filesystem(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a folder and the folder's path there, for workers that read or write files themselves."""
+    if folder.startswith("file:"):
+        folder = "/" + folder.removeprefix("file:").lstrip("/")
+    return pyarrow.fs.FileSystem.from_uri(folder)

@@ -18,12 +18,11 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.common import bound_batches
+from ordermill.llm.common import bound_batches, filesystem
 from ordermill.session import materialize, work_dir
 
 #: An archive file is closed beyond this size.
@@ -38,12 +37,6 @@ RECORD = pa.schema([("page", pa.string()), ("url", pa.string()), ("payload_bytes
                     ("record_type", pa.string()), ("refers_to", pa.string()), ("payload", pa.binary())])
 
 
-def _filesystem(folder: str) -> tuple[pa.fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        folder = "/" + folder.removeprefix("file:").lstrip("/")
-    return pa.fs.FileSystem.from_uri(folder)
-
-
 def make_record(page: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
     """A response record, or a revisit without the payload if ``refers_to`` names another page."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
@@ -89,7 +82,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     rows = own.join(shared, "digest", "left").select(F.col("id").cast("string").alias("page"), "url", "payload", "digest", refers.alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _filesystem(folder)
+        store, path = filesystem(folder)
         store.create_dir(path, recursive=True)
         name, out, at = "", None, 0
         try:
@@ -117,7 +110,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
 def read_archive(index: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
     """The records of ``index`` rows: ``page, url, payload_bytes, payload_digest, record_type, refers_to, payload``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _filesystem(folder)
+        store, path = filesystem(folder)
 
         def fetch(file: str, rows: list[tuple[int, int]]) -> pa.RecordBatch:
             start = rows[0][0]
