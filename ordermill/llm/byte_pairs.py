@@ -21,7 +21,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +32,10 @@ from ordermill.session import work_dir
 MODEL_FILE = "byte_bpe_50k.json"
 #: Words in the lexicon, and the bytes of the longest; others are merged when they are met.
 LEXICON_WORDS, LONGEST = 50_000, 64
-#: A task reports the words that make up one in so many of its own.  A word that is as
-#: frequent in the corpus is so in some task, hence none is left out.
+#: A task reports the words that make up at least one in so many of its own; rarer ones are not worth a place.
 ONE_IN = 200_000
-#: Most distinct words that a task counts or remembers at once.
-REMEMBERED = 500_000
+#: A task forgets rare words when it has counted so many distinct ones, and merged words when it remembers so many.
+COUNTED, REMEMBERED = 200_000, 50_000
 
 LETTER, NUMBER, BLANK, OTHER = range(4)
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -157,9 +155,8 @@ class Vocabulary:
             starts = starts[(inside < 0) | (starts == begins[inside]) | (starts >= ends[inside])]
         return starts, np.append(starts[1:], len(data))[: len(starts)]
 
-    def decode(self, ids: np.ndarray, first: np.ndarray) -> list[str]:
-        """Texts of successive runs of ids; run ``i`` is ``ids[first[i]:first[i + 1]]``."""
-        return [b"".join(map(self.texts.__getitem__, ids[a:b].tolist())).decode("utf-8", "replace") for a, b in zip(first[:-1], first[1:], strict=True)]
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 def compile_lexicon(entries: dict[bytes, list[int]]) -> np.ndarray:
@@ -236,7 +233,7 @@ def frequent_words(docs: DataFrame, vocabulary, text_col: str = "text", most: in
                 raw = texts.data.tobytes()
                 for a, b, n in zip(starts[some].tolist(), ends[some].tolist(), times.tolist(), strict=True):
                     counts[raw[a:b]] = counts.get(raw[a:b], 0) + n
-                if len(counts) > REMEMBERED:
+                if len(counts) > COUNTED:
                     counts = {w: n for w, n in counts.items() if n * ONE_IN >= total}
         some = {w: n for w, n in counts.items() if n * ONE_IN >= total}
         yield pa.RecordBatch.from_arrays([pa.array(some.keys(), pa.binary()), pa.array(some.values(), pa.int64())], names=["word", "n"])
@@ -249,6 +246,8 @@ def frequent_words(docs: DataFrame, vocabulary, text_col: str = "text", most: in
 def encode_texts(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode whole texts: ``id_col, ids`` per row, with the ids that the tokenizer file stands for.
 
+    ``ids`` is packed as training jobs read it: little-endian 32-bit numbers without a gap.
+
     Special tokens are recognised in texts, and none are added.  Null and empty texts have
     no ids.  A text of any length is encoded whole.  Repeated rows give repeated results,
     an empty table none; other columns are ignored.  ``model_path`` is a ``tokenizer.json`` of a
@@ -291,12 +290,13 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, id_col: str = "
                 sizes = size[which].astype(np.int64)
                 begins = np.concatenate(([0], np.cumsum(sizes)))
                 ids = flat[np.repeat(at[which] - begins[:-1], sizes) + np.arange(begins[-1])]
-                first = begins[np.searchsorted(starts, texts.offsets)]
+                first = 4 * begins[np.searchsorted(starts, texts.offsets)]
+                packed = [None, pa.py_buffer(first.astype(np.int64)), pa.py_buffer(ids.astype("<u4"))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(begin, end - begin), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids))], names=[id_col, "ids"])
+                    [batch.column(0).slice(begin, end - begin), pa.Array.from_buffers(pa.large_binary(), end - begin, packed).cast(pa.binary())], names=[id_col, "ids"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(encode, f"`{id_col}` {id_type}, ids array<int>")
+    return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(encode, f"`{id_col}` {id_type}, ids binary")
 
 
 def decode_texts(encoded: DataFrame, model_path: str | None = None, id_col: str = "doc_id") -> DataFrame:
@@ -305,12 +305,11 @@ def decode_texts(encoded: DataFrame, model_path: str | None = None, id_col: str
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy().astype(np.int64)
-            texts = vocabulary.value.decode(batch.column(1).flatten().to_numpy(), np.concatenate(([0], np.cumsum(sizes))))
+            texts = [vocabulary.value.decode(np.frombuffer(ids.as_buffer() or b"", "<u4")) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[id_col, "ids", "text"])
 
     id_type = encoded.schema[id_col].dataType.simpleString()
-    return encoded.select(id_col, "ids").mapInArrow(decode, f"`{id_col}` {id_type}, ids array<int>, text string")
+    return encoded.select(id_col, "ids").mapInArrow(decode, f"`{id_col}` {id_type}, ids binary, text string")
 
 
 @cache

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ordermill.llm import byte_pairs, chat_roles, decontaminate, importance, katz, licenses, near_duplicates, personal_data, pieces, quality, repeated_lines, warc
 from ordermill.llm.common import read_table
@@ -73,23 +69,11 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return katz.katz_scores(read_table(spark, base_dir, "documents"))
 
 
-@F.arrow_udf(StringType())
-def _ids_digest(ids: pa.Array) -> pa.Array:
-    """SHA-256 of each list of ids as little-endian 32-bit numbers."""
-    data = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-    sizes = ids.value_lengths().fill_null(0).to_pylist()
-    out, at = [], 0
-    for size in sizes:
-        out.append(hashlib.sha256(data[at : at + size]).hexdigest())
-        at += size
-    return pa.array(out, pa.string())
-
-
 def byte_pair_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents encoded by a byte-level BPE tokenizer and decoded again, as digests of both."""
     encoded = byte_pairs.encode_texts(read_table(spark, base_dir, "documents"))
     return byte_pairs.decode_texts(encoded).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), _ids_digest("ids").alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
