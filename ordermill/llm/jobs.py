@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import byte_pairs, chat_roles, decontaminate, importance, katz, licenses, near_duplicates, personal_data, pieces, quality, repeated_lines, warc
+from ordermill.llm import byte_pairs, chat_roles, decontaminate, importance, katz, licenses, near_duplicates, personal_data, pieces, quality, repeated_passages, warc
 from ordermill.llm.common import read_table
 
 
@@ -15,9 +15,9 @@ def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", F.col("_licenses").alias("licenses"), F.col("_sentences").alias("sentences"))
 
 
-def unique_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents without the lines that earlier ones have, and where these were."""
-    return repeated_lines.drop_repeated_lines(read_table(spark, base_dir, "documents"))
+def unique_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents without the passages that earlier ones have, and where these were."""
+    return repeated_passages.drop_repeated_passages(read_table(spark, base_dir, "documents"))
 
 
 def repaired_chats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm import (
-    chat_roles, decontaminate, katz, licenses, near_duplicates, personal_data, pieces, quality, repeated_lines, warc, weak_labels,
+    chat_roles, decontaminate, katz, licenses, near_duplicates, personal_data, pieces, quality, repeated_passages, warc, weak_labels,
 )
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -37,7 +37,7 @@ def lower(text):
 
 OPERATORS = {
     "licenses": lambda d: licenses.find_licenses(d),
-    "lines": lambda d: repeated_lines.drop_repeated_lines(d),
+    "passages": lambda d: repeated_passages.drop_repeated_passages(d),
     "benchmark": lambda d: decontaminate.find_benchmark(d, d.select(F.col("doc_id").alias("item_id"), "text")),
     "quality": lambda d: quality.judge_quality(d),
     "personal": lambda d: personal_data.redact(d),
@@ -191,23 +191,39 @@ def test_no_item_with_a_fifth_of_its_words_replaced_is_missed(spark):
     assert all(r.n_equal == len(items[r.item][1].split()) - len(items[r.item][1].split()) // 5 for r in found)
 
 
-def test_repeated_lines_go_with_their_offsets(spark):
-    passage, other = prose(1, 60), prose(2, 60)
-    rows = [(1, f"start\n{passage}\nend"), (2, f"To.\n{passage.upper()}\nfin"), (3, f"{other}\nTo."), (4, f"x\n{other}\n{passage}"), (4, f"x\n{other}\n{passage}")]
-    got = {r.doc_id: r for r in repeated_lines.drop_repeated_lines(docs(spark, rows)).collect()}
-    assert {i: r.text for i, r in got.items()} == {1: rows[0][1], 2: "To.\nfin", 3: other, 4: "x"}
-    for i, text in rows:
-        kept, at = "", 0
-        for s in got[i].removed:
-            kept, at = kept + text[at : s.start], s.end
-        assert (kept + text[at:]).rstrip("\n") == got[i].text
-
-
-def test_short_repeated_lines_go_too(spark):
-    rows = [(1, "Home\nfirst text"), (2, "home\nRead more about it\nsecond text"), (3, "third text\nRead more about it\nHome\nHome")]
-    got = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(docs(spark, rows)).collect()}
-    assert got == {1: "Home\nfirst text", 2: "Read more about it\nsecond text", 3: "third text"}
-    assert {r.text for r in repeated_lines.drop_repeated_lines(docs(spark, rows), least_words=9).collect()} == {t for _, t in rows}
+def test_repeated_passages_equal_plain_ones(spark):
+    rng = random.Random(9)
+    pool = [f"{prose(k, rng.randint(1, 6)).capitalize()}{'.!?'[k % 3]}" for k in range(14)] + ["訂單。", "Heading"]
+    rows = [(k, "".join(s + ("\n" if s == "Heading" else rng.choice([" ", "\n", "  "])) for s in rng.choices(pool, k=rng.choice([0, 1, 2, 5, 12])))) for k in range(150)]
+    rows += [(500, None), rows[3], rows[4], (None, rows[5][1])]
+
+    def units(text):
+        """Start and end of every three sentences, each of which begins with a capital or wide letter here."""
+        starts = [m.start() for m in re.finditer(r"(?<!\S)[A-Z訂]\S*", text or "")]
+        edges = [*starts, len(text or "")]
+        width = min(3, len(starts))
+        return [(edges[k], edges[k + width]) for k in range(len(starts) - width + 1)] if starts else []
+
+    first, want = {}, []
+    for i, text in sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0)):
+        gone = set()
+        for a, b in units(text):
+            words = tuple(lower(text[a:b]).split())
+            place = first.setdefault(words, (i, a, b))
+            if place != (i, a, b) and (place[0] != i or a >= place[2]):
+                gone.update(range(a, b))
+        want += [(str(i), text if text is None else "".join(c for k, c in enumerate(text) if k not in gone), len(gone))] * rows.count((i, text))
+    got = [(str(r.doc_id), r.text, sum(s.end - s.start for s in r.removed)) for r in repeated_passages.drop_repeated_passages(docs(spark, rows)).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_a_passage_is_found_however_it_is_wrapped(spark):
+    passage = " ".join(f"{prose(k, 12).capitalize()}." for k in range(5))
+    wrapped = re.sub(r"((?:\S+ ){4}\S+) (?=[a-z])", r"\1\n", passage)
+    rows = [(1, f"One here. {passage} End."), (2, f"Two here.\n{wrapped}\nThe end."), (3, "One here. Two here.")]
+    got = {r.doc_id: r.text for r in repeated_passages.drop_repeated_passages(docs(spark, rows)).collect()}
+    assert wrapped.count("\n") > 5
+    assert got == {1: rows[0][1], 2: "Two here.\nThe end.", 3: rows[2][1]}
 
 
 def test_every_licence_sentence_is_found_however_it_is_wrapped(spark):
