@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Most bytes of an Arrow batch: long texts come in small batches, so a worker's memory stays bounded.
 BATCH_BYTES = 8 << 20
@@ -25,3 +26,8 @@ def filesystem(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     if folder.startswith("file:"):
         folder = "/" + folder.removeprefix("file:").lstrip("/")
     return pyarrow.fs.FileSystem.from_uri(folder)
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """All columns as one struct, ``row``, so that none of them clashes with those that an operator adds."""
+    return docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import textscan
-from ordermill.llm.common import bound_batches
+from ordermill.llm.common import bound_batches, packed
 
 #: Word positions that count.  With one word in five replaced, some window of a 30-word passage still hits in 99 of 100 cases.
 MASKS = [(0, 1, 2, 4, 7, 8, 10, 11), (0, 1, 3, 4, 5, 8, 9, 11), (0, 2, 3, 6, 7, 9, 10, 11), (0, 1, 2, 3, 4, 5, 6, 7)]
@@ -176,4 +176,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id")
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item is found."""
-    return find_benchmark(docs, benchmark).filter(F.size("_found") == 0).select(*docs.columns)
+    return find_benchmark(packed(docs), benchmark, "row.text").filter(F.size("_found") == 0).select("row.*")

@@ -9,8 +9,8 @@ Equal sets are one class from the start, so copies cost one row each.  Within a
 slot, classes are compared with its most central class only (the one that shares
 most slots with others, hence the one nearest to the group's common text), not
 with each other.  Links are confirmed on the full shingle sets.  Further passes
-compare what is still apart in a slot with the central classes of its other
-components, until a pass finds no link.  So most of the work grows with the number of
+compare what is not yet linked with a slot's main component with the central classes of its
+other ones, until a pass finds no link.  So most of the work grows with the number of
 documents, also in a group that holds a third of them.
 
 What is then still apart in a common slot is compared by an exact filter: two similar
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm import textscan
-from ordermill.llm.common import bound_batches
+from ordermill.llm.common import bound_batches, packed
 from ordermill.operators.graph import connected_components
 from ordermill.session import materialize
 
@@ -115,9 +115,10 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
 
 def _rarest(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``id, label, n, place, shingle``: as many of each set's rarest shingles as similar sets can't all differ in.
+    """``id, label, n, place, few, shingle``: as many of each set's rarest shingles as similar sets can't all differ in.
 
-    ``place`` counts from the rarest of the ``n`` shingles.  How rare one is comes from counts by
+    ``place`` counts from the rarest of the ``n`` shingles.  Of the smaller one of two similar
+    sets fewer are needed, those with ``few``.  How rare a shingle is comes from counts by
     a part of its hash; any order works that is the same for all sets.
     """
     id_type = texts.schema["id"].dataType.simpleString()
@@ -146,10 +147,11 @@ def _rarest(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 early = np.flatnonzero(place <= n + (-percent * n) // 100)
                 rows = pa.array(text_of[early] + begin)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(n[early]), pa.array(place[early]), pa.array(shingles[early].view(np.int64))],
-                    names=["id", "label", "n", "place", "shingle"])
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(n[early]), pa.array(place[early]),
+                     pa.array(place[early] <= (n + (-2 * percent * n) // (100 + percent))[early]), pa.array(shingles[early].view(np.int64))],
+                    names=["id", "label", "n", "place", "few", "shingle"])
 
-    return texts.mapInArrow(pick, f"id {id_type}, label {id_type}, n bigint, place bigint, shingle bigint")
+    return texts.mapInArrow(pick, f"id {id_type}, label {id_type}, n bigint, place bigint, few boolean, shingle bigint")
 
 
 def _apart(members: DataFrame, labels: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -159,14 +161,16 @@ def _apart(members: DataFrame, labels: DataFrame, texts: DataFrame, width: int,
     nodes = labelled.join(several, "slot", "left_semi").select(F.col("node").alias("id"), "label").distinct()
     own = materialize(texts.join(nodes, "id").select("id", "label", "text"), "minmax-apart")
     rare = materialize(_rarest(own, width, percent), "minmax-rarest")
-    # One side leaves out the most common label of a shingle, so a large group is not paired with itself.
+    # Pairs within the most common label of a shingle are never made, so a large group is not paired with itself.
     shared = rare.groupBy("shingle").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.mode("label").alias("main")).filter("a <> b")
-    left = rare.join(shared.select("shingle", "main"), "shingle").filter("label <> main").select(
-        "shingle", F.col("id").alias("src"), F.col("label").alias("other"), F.col("n").alias("size"), F.col("place").alias("at"))
+    rare = materialize(rare.join(shared.select("shingle", "main"), "shingle"), "minmax-shared")
+    smaller = rare.filter("few").select("shingle", F.col("id").alias("src"), F.col("label").alias("other"), F.col("n").alias("size"), F.col("place").alias("at"),
+                                        (F.col("label") == F.col("main")).alias("of_main"))
     # No more can be in common than what follows the first common shingle in either set.
-    return left.join(rare, "shingle").filter("label <> other").filter(
-        f"{100 + percent} * least(n - place, size - at) >= {percent} * (n + size)").select(
-        F.least("src", "id").alias("src"), F.greatest("src", "id").alias("dst")).distinct()
+    near = f"(size < n OR size = n AND src < id) AND label <> other AND {100 + percent} * least(n - place, size - at) >= {percent} * (n + size)"
+    pairs = smaller.filter("NOT of_main").join(rare, "shingle").filter(near).select("src", "id").unionByName(
+        smaller.filter("of_main").join(rare.filter("label <> main"), "shingle").filter(near).select("src", "id"))
+    return pairs.select(F.least("src", "id").alias("src"), F.greatest("src", "id").alias("dst")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -204,11 +208,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     while True:
         labelled = members.join(labels, "node")
         best = labelled.groupBy("slot", "label").agg(F.max(F.struct("score", (-F.xxhash64("node")).alias("tie"), "node")).alias("best"))
-        ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("slot").orderBy(F.desc("best"))))
+        by_slot = Window.partitionBy("slot").orderBy(F.desc("best"))
+        ranked = best.withColumn("rank", F.row_number().over(by_slot)).withColumn("main", F.first("label").over(by_slot))
         # Stored, so that the join below can split a slot that very many classes share.
         central = materialize(ranked.filter(F.col("rank") <= pivots).select(
-            "slot", F.col("best.node").alias("pivot"), F.col("label").alias("other")), "minmax-pivots")
-        pairs = labelled.join(central, "slot").filter("label <> other").select(
+            "slot", "main", F.col("best.node").alias("pivot"), F.col("label").alias("other")), "minmax-pivots")
+        pairs = labelled.join(central, "slot").filter("label <> main AND label <> other").select(
             F.least("node", "pivot").alias("src"), F.greatest("node", "pivot").alias("dst")).distinct()
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["src", "dst"], "left_anti"), "minmax-pairs")
         found = materialize(_confirm(pairs, texts, width, percent), "minmax-links")
@@ -240,5 +245,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_
     """
     judged = near_duplicates(docs, width, percent, id_col, text_col)
     gone = judged.filter(f"NOT kept AND `{id_col}` IS NOT NULL").select(id_col).distinct()
-    kept = docs.join(gone, id_col, "left_anti").select(*docs.columns)
-    return kept.withColumn("_text", F.xxhash64(F.col(text_col))).dropDuplicates([id_col, "_text"]).drop("_text")
+    own = packed(docs).select("row", F.col(f"row.`{id_col}`").alias("id"), F.xxhash64(f"row.`{text_col}`").alias("code"))
+    return own.join(gone.withColumnRenamed(id_col, "id"), "id", "left_anti").dropDuplicates(["id", "code"]).select("row.*")

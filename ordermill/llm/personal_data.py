@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import weak_labels
-from ordermill.llm.common import bound_batches
+from ordermill.llm.common import bound_batches, packed
 from ordermill.session import materialize
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -245,6 +245,7 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
             out.append("".join([*parts, text[at:]]))
         return pd.Series(out, dtype=object)
 
-    found = find_personal_data(docs, text_col)
-    touched = found.filter("_spans <> ''").withColumn(text_col, replace(F.col(text_col).cast("string"), "_spans"))
-    return found.filter("_spans = ''").select(*docs.columns).unionByName(touched.select(*docs.columns))
+    found = find_personal_data(packed(docs), f"row.`{text_col}`")
+    text = replace(F.col(f"row.`{text_col}`").cast("string"), "_spans")
+    touched = found.filter("_spans <> ''").withColumn("_new", text).withColumn("row", F.col("row").withField(f"`{text_col}`", F.col("_new")))
+    return found.filter("_spans = ''").select("row.*").unionByName(touched.select("row.*"))

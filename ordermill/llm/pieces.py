@@ -14,7 +14,6 @@ Every byte is a piece too, with the worst score, hence every text decodes to its
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import math
 import os
@@ -67,7 +66,6 @@ class PieceTable:
         self.pieces = {bytes([b]): (i, worst) for b, i in enumerate(byte_ids)} | pieces
         self.texts = texts
         self.longest = max(map(len, self.pieces))
-        self.code = hashlib.sha1(repr(sorted(self.pieces.items())).encode()).hexdigest()
 
     @classmethod
     def load(cls, path: str) -> PieceTable:
@@ -245,17 +243,6 @@ class Encoder:
         return ids, begins[first], ranked
 
 
-_encoder: dict[tuple[str, int], Encoder] = {}
-
-
-def encoder_of(table: PieceTable, n: int) -> Encoder:
-    """The worker's encoder.  It is kept for later tasks, until one needs another model."""
-    if (table.code, n) not in _encoder:
-        _encoder.clear()
-        _encoder[table.code, n] = Encoder(table, n)
-    return _encoder[table.code, n]
-
-
 def apply_changes(ids: list[int], changes: list[dict]) -> list[int]:
     """The ids of another of the N best segmentations; ``changes`` are in order of position."""
     out = list(ids)
@@ -285,7 +272,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, n_best: int = 3
         pa.struct([("at", pa.int32()), ("n", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(table.value, n_best)
+        encoder = Encoder(table.value, n_best)  # gone with the task, so that workers give its memory back
         for batch in batches:
             texts = pc.fill_null(batch.column(1), "")
             spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))

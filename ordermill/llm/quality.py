@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import textscan, weak_labels
-from ordermill.llm.common import bound_batches
+from ordermill.llm.common import bound_batches, packed
 from ordermill.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -142,4 +142,4 @@ def judge_quality(docs: DataFrame, text_col: str = "text", least: float = 0.5, k
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with their own columns."""
-    return judge_quality(docs, text_col).filter("_kept").select(*docs.columns)
+    return judge_quality(packed(docs), f"row.`{text_col}`").filter("_kept").select("row.*")

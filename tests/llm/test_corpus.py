@@ -89,6 +89,34 @@ def test_no_pair_is_lost_among_documents_with_common_text(spark):
     assert got == {i: i - i % 2 for i, _ in rows}
 
 
+def test_template_pages_too_different_to_link_are_not_paired(spark, monkeypatch):
+    compared = []
+    confirm = near_duplicates._confirm
+    monkeypatch.setattr(near_duplicates, "_confirm", lambda pairs, *a: compared.append(pairs.count()) or confirm(pairs, *a))
+    common = prose(1, 400)
+    for n in (100, 200):
+        compared.append("|")
+        rows = [(k, f"{common} {prose(9000 + k, 42)}") for k in range(n)]
+        assert near_duplicates.near_duplicates(docs(spark, rows), 3, 85).filter("kept").count() == n
+    few, many = (sum(map(int, part.split())) for part in " ".join(map(str, compared)).split("|")[1:])
+    assert many <= 3 * few < 100 * 99 / 2
+
+
+STAGES = {
+    "quality": quality.keep_good, "near": near_duplicates.drop_near_duplicates, "personal": personal_data.redact,
+    "benchmark": lambda d: decontaminate.drop_contaminated(d, d.limit(0).withColumn("item_id", F.lit(1))),
+}
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_columns_named_like_helpers_are_kept(spark, name):
+    own = {c: k for k, c in enumerate(["row", "id", "code", "label", "_text", "_quality", "_spans", "_found", "_counts", "_kept", "_new", "_votes", "_base", "a b", "x.y"])}
+    table = spark.createDataFrame([(k, prose(k, 60) + ".") for k in range(30)], "doc_id long, text string").select("*", *(F.lit(v).alias(c) for c, v in own.items()))
+    out = STAGES[name](table)
+    assert out.columns == table.columns
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, table.collect()))
+
+
 def test_quality_counts_equal_plain_ones_and_votes_decide(spark):
     rng = random.Random(5)
     texts = ["".join(rng.choices(["ab ", "AB\n", "#", "|", "é", "\n", "c d e f g h i j\n"], k=rng.randint(0, 60))) for _ in range(300)]
