@@ -169,12 +169,12 @@ def apply_model_repairs(spark, base_dir):
     return MD.row_repairs(MD.parse_model_json(tables.model_replies(spark, base_dir)))
 
 
-def model_enrich(spark: SparkSession, base_dir: str, model_fn=None, model: str = "caller-model"):
+def model_enrich(spark: SparkSession, base_dir: str, model_fn=None, model: str = "caller-model", reply_dir: str | None = None):
     """Repair prompts for bad rows, headers and photographed orders, with saved replies.
 
     Saved replies are those chosen among the stored replies for the same
     document, line and task.  Prompts without one are sent to ``model_fn``
-    when given, else reported as pending.
+    when given, else reported as pending.  Its replies are kept in ``reply_dir`` for later runs.
     """
     classified = classified_lines(tables.table_rows(spark, base_dir))
     bad = classified.filter(F.col("row_class").isin("misaligned", "missing"))
@@ -189,7 +189,7 @@ def model_enrich(spark: SparkSession, base_dir: str, model_fn=None, model: str =
         (prompts.doc_id == chosen.doc_id) & prompts.line_pos.eqNullSafe(chosen.line_pos) & (prompts.task == chosen.task),
         "left",
     ).select(prompts.prompt_hash, chosen.reply).dropDuplicates(["prompt_hash"]).filter(F.col("reply").isNotNull())
-    return MD.enrich(prompts, keyed, model_fn).select(
+    return MD.enrich(prompts, keyed, model_fn, reply_dir).select(
         "prompt_hash", "doc_id", "line_pos", "task", "model", "prompt", "reply", "source"
     )
 
