@@ -35,7 +35,7 @@ LEXICON_WORDS, LONGEST = 50_000, 64
 #: A task reports the words that make up at least one in so many of its own; rarer ones are not worth a place.
 ONE_IN = 200_000
 #: A task forgets rare words when it has counted so many distinct ones, and merged words when it remembers so many.
-COUNTED, REMEMBERED = 200_000, 50_000
+COUNTED, REMEMBERED = 200_000, 150_000
 
 LETTER, NUMBER, BLANK, OTHER = range(4)
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
