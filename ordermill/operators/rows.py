@@ -101,36 +101,34 @@ def with_codes(lines: DataFrame) -> DataFrame:
     return lines.select(*ROW_KEY, codes.alias("codes"), F.size(codes).alias("n_codes"))
 
 
-_PARTS = ["_codes", "_names", "_qtys", "_units", "_prices", "_totals"]
-
-
-def _with_parts(lines: DataFrame) -> DataFrame:
-    """Token arrays computed once per row: codes, tokens of the split columns, and
-    ``_n`` (lines the row unfolds to) and ``_multi`` (whether it is a merged row)."""
-    parts = [
+def _parts() -> list["F.Column"]:
+    """Codes and tokens of the cells that merged rows are split by, in column order."""
+    return [
         extract_codes("item_code"), tokens("item_name"), tokens("quantity"),
         tokens("unit"), tokens("unit_price"), tokens("price"),
     ]
-    pre = lines.select("*", *[p.alias(n) for p, n in zip(parts, _PARTS)], tokens("item_no").alias("_nos"))
-    many = [F.size(F.col(c)) > 1 for c in ("_codes", "_nos", "_qtys", "_units", "_prices", "_totals")]
-    return pre.select(
-        "*",
-        F.greatest(*[F.size(F.col(c)) for c in _PARTS]).alias("_n"),
-        ((F.col("width") == 7) & F.greatest(*many)).alias("_multi"),
-    )
 
 
-def _split_structs() -> "F.Column":
+def _with_split(lines: DataFrame) -> DataFrame:
+    """Add ``_split``: how many lines a merged row unfolds to, null for any other row."""
+    names = [f"_part{i}" for i in range(6)]
+    parts = lines.select("*", *[p.alias(n) for p, n in zip(_parts(), names)], tokens("item_no").alias("_nos"))
+    many = [F.size(c) > 1 for c in names if c != "_part1"] + [F.size("_nos") > 1]
+    merged = (F.col("width") == 7) & F.greatest(*many)
+    return parts.select(*lines.columns, F.when(merged, F.greatest(*[F.size(n) for n in names])).alias("_split"))
+
+
+def _sub_lines() -> "F.Column":
     """Array of the sub-lines of a merged row (empty when nothing can be split).
 
-    Reads the token arrays of :func:`_with_parts`.
+    Reads ``_split`` and ``_parts``, the array of :func:`_parts`.
     """
-    n = F.col("_n")
+    n = F.col("_split")
     positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
 
     def sub_line(i):
         item_no = F.when(n > 1, F.concat(F.col("item_no"), F.lit("-"), i.cast("string"))).otherwise(F.col("item_no"))
-        values = [F.coalesce(F.get(F.col(p), i - 1), F.lit("")) for p in _PARTS]
+        values = [F.coalesce(F.get(F.get("_parts", F.lit(k)), i - 1), F.lit("")) for k in range(6)]
         return F.struct(
             i.alias("sub_pos"),
             F.lit(7).alias("width"),
@@ -143,28 +141,22 @@ def _split_structs() -> "F.Column":
 
 def split_row(lines: DataFrame) -> DataFrame:
     """Split each merged seven-cell row into the order lines it holds."""
-    merged = _with_parts(lines).filter(F.col("_multi"))
-    exploded = merged.select(*ROW_KEY, F.inline(_split_structs()))
+    merged = _with_split(lines).filter(F.col("_split").isNotNull()).withColumn("_parts", F.array(*_parts()))
+    exploded = merged.select(*ROW_KEY, F.inline(_sub_lines()))
     return exploded.select(*ROW_KEY, "sub_pos", *LINE_COLUMNS)
 
 
-def number_lines(lines: DataFrame, order_cols=("table_no", "row_no", "sub_pos"), out: str = "line_pos",
-                 page_counts: DataFrame | None = None) -> DataFrame:
+def number_lines(lines: DataFrame, order_cols: tuple[str, ...], out: str = "line_pos") -> DataFrame:
     """0-based position of each line in its document, in (page_no, *order_cols) order.
 
-    Lines at the same position are ordered by their values.  The rank inside
-    a page comes from a window over (doc_id, page_no); the
-    offset of each page from a running sum over per-page counts
-    (``doc_id, page_no, _n``; counted from ``lines`` when not given).  No
+    The rank inside a page comes from a window over (doc_id, page_no); the
+    offset of each page from a running sum over per-page counts.  No
     window ever spans a whole document's lines.
     """
-    ties = [F.to_json(F.array(*[F.col(c) for c in LINE_COLUMNS]))] if set(LINE_COLUMNS) <= set(lines.columns) else []
-    in_page = Window.partitionBy("doc_id", "page_no").orderBy(*order_cols, *ties)
+    in_page = Window.partitionBy("doc_id", "page_no").orderBy(*order_cols)
     ranked = lines.withColumn("_in_page", F.row_number().over(in_page) - 1)
-    if page_counts is None:
-        page_counts = lines.groupBy("doc_id", "page_no").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("doc_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = page_counts.select(
+    offsets = lines.groupBy("doc_id", "page_no").agg(F.count(F.lit(1)).alias("_n")).select(
         "doc_id", "page_no", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     return (
@@ -174,28 +166,50 @@ def number_lines(lines: DataFrame, order_cols=("table_no", "row_no", "sub_pos"),
     )
 
 
-def unfold_rows(lines: DataFrame) -> DataFrame:
-    """Replace merged rows by their split lines and number every line.
+def unfold_rows(rows: DataFrame) -> DataFrame:
+    """Order lines of raw table rows: headers dropped, merged rows split, lines numbered.
+
+    Equals splitting the merged rows among those of :func:`standardize_header`; other
+    rows stay as one line with ``sub_pos`` 1 whatever their width.  Lines at the
+    same position are numbered by their values.  Rows without a document or page are left out.
 
-    Other rows stay as one line with ``sub_pos`` 1 whatever their width.
-    Page line counts come from each row's size before exploding.
+    Rows are read and exchanged once, by page.  How many lines a row unfolds to is
+    known before it is split, so running sums over one row per page give each page
+    its first line number.
     """
-    pre = _with_parts(lines)
-    single = F.array(F.struct(
-        F.lit(1).alias("sub_pos"),
-        F.col("width").alias("width"),
-        *[F.col(c).alias(c) for c in LINE_COLUMNS],
-    ))
-    unfolded = pre.select(
-        "doc_id", "page_no", "table_no", "row_no",
-        F.inline(F.when(F.col("_multi"), _split_structs()).otherwise(single)),
+    cells = [F.get("cells", F.lit(i)).alias(name) for i, name in enumerate(LINE_COLUMNS)]
+    placed = drop_empty_rows(rows).filter(F.col("doc_id").isNotNull() & F.col("page_no").isNotNull())
+    named = placed.select(*ROW_KEY, "cells", F.size("cells").alias("width"), *cells)
+    # Both uses below read the same columns, so that Spark runs this exchange once.
+    by_page = _with_split(named).select(*ROW_KEY, "cells", "_split").repartition("doc_id", "page_no")
+
+    n_lines = F.coalesce("_split", F.lit(1))
+    position = ["table_no", "row_no", F.to_json("cells")]
+    document = Window.partitionBy("doc_id")
+    before = document.orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    pages = (
+        by_page.groupBy("doc_id", "page_no").agg(
+            F.max(F.size("cells")).alias("_width"), F.sum(n_lines).alias("_lines"),
+            F.min_by(n_lines, F.struct(*position)).alias("_first_lines"))
+        .withColumn("_header", (F.max("_width").over(document) >= 7) & (F.col("page_no") == F.min("page_no").over(document)))
+        .withColumn("_lines", F.col("_lines") - F.when(F.col("_header"), F.col("_first_lines")).otherwise(0))
+        .select("doc_id", "page_no", "_header", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset"))
     )
-    counts = pre.groupBy("doc_id", "page_no").agg(
-        F.sum(F.when(F.col("_multi"), F.col("_n")).otherwise(F.lit(1))).alias("_n")
+
+    page = Window.partitionBy("doc_id", "page_no")
+    body = (
+        by_page.join(pages, ["doc_id", "page_no"])
+        .withColumn("_rank", F.row_number().over(page.orderBy(*position)))
+        .filter(~(F.col("_header") & (F.col("_rank") == 1)))
+        .select(*ROW_KEY, "_offset", "_split", F.size("cells").alias("width"), *cells)
+        .withColumn("_parts", F.when(F.col("_split").isNotNull(), F.array(*_parts())))
     )
-    numbered = number_lines(unfolded, page_counts=counts)
-    return numbered.select(
-        "doc_id", "line_pos", "page_no", "table_no", "row_no", "sub_pos", "width", *LINE_COLUMNS
+    whole = F.array(F.struct(F.lit(1).alias("sub_pos"), "width", *LINE_COLUMNS))
+    unfolded = body.select(*ROW_KEY, "_offset", F.inline(F.when(F.col("_split").isNull(), whole).otherwise(_sub_lines())))
+    in_page = page.orderBy("table_no", "row_no", "sub_pos", F.to_json(F.array(*LINE_COLUMNS)))
+    return unfolded.select(
+        "doc_id", (F.col("_offset") + F.row_number().over(in_page) - 1).cast("int").alias("line_pos"),
+        "page_no", "table_no", "row_no", "sub_pos", "width", *LINE_COLUMNS,
     )
 
 

@@ -20,7 +20,7 @@ from ordermill.sources import tables
 
 def classified_lines(rows: DataFrame) -> DataFrame:
     """Unfolded lines of a rows stage with their row class."""
-    return R.classify_rows(R.unfold_rows(R.standardize_header(rows)))
+    return R.classify_rows(R.unfold_rows(rows))
 
 
 def repaired_lines(classified: DataFrame, docs: DataFrame, catalog_rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def header_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """unfold_rows lines of the stored rows stage."""
-    return R.unfold_rows(header_rows(spark, base_dir))
+    return R.unfold_rows(_rows(spark, base_dir))
 
 
 def drop_empty_rows(spark, base_dir):

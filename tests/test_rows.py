@@ -11,7 +11,7 @@ HEADER = ["項次", "品號", "品名", "數量", "單位", "單價", "小計"]
 def _lines(spark, cells_list, doc="D1"):
     data = [(doc, 0, 0, i, c) for i, c in enumerate([HEADER] + cells_list)]
     rows = spark.createDataFrame(data, TABLE_ROWS)
-    return R.classify_rows(R.unfold_rows(R.standardize_header(rows)))
+    return R.classify_rows(R.unfold_rows(rows))
 
 
 def test_row_classes(spark):
@@ -50,7 +50,7 @@ def test_repeated_first_row_drops_one_copy(spark):
 
 def test_numbering_spans_pages(spark):
     data = [("D", p, 0, r, ["1", "A000001", "白菜", "2", "斤", "30", "60"]) for p in (2, 0, 1) for r in range(3)]
-    lines = R.unfold_rows(R.standardize_header(spark.createDataFrame(data, TABLE_ROWS)))
+    lines = R.unfold_rows(spark.createDataFrame(data, TABLE_ROWS))
     got = [(r.page_no, r.row_no, r.line_pos) for r in lines.orderBy("line_pos").collect()]
     assert [g[2] for g in got] == list(range(8))
     assert got[0][:2] == (0, 1) and got[-1][:2] == (2, 2)
