@@ -96,6 +96,14 @@ REVIEW_DECISIONS = T.StructType([
     T.StructField("decided_at", T.TimestampType()),
 ])
 
+CATALOG_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("doc_id", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 TABLES = {
     "po_files": PO_FILES,
     "table_rows": TABLE_ROWS,
@@ -108,6 +116,7 @@ TABLES = {
     "order_files": PO_FILES,
     "review_decisions": REVIEW_DECISIONS,
     "word_boxes": WORD_BOXES,
+    "catalog_files": CATALOG_FILES,
 }
 
 #: The seven line columns, in standard order.

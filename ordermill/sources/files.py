@@ -54,6 +54,10 @@ def scan_documents(spark: SparkSession, landing_dir: str, file_glob: str = "*",
     )
 
 
+_SHEET = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
 def _cell_ref_col(ref: str) -> int:
     letters = re.match(r"[A-Z]+", ref).group(0)
     n = 0
@@ -62,35 +66,46 @@ def _cell_ref_col(ref: str) -> int:
     return n - 1
 
 
+def _rich_text(node) -> str:
+    """Text of a shared or inline string, without its reading aids."""
+    return "".join(t.text or "" for t in node.findall("m:t", _SHEET) + node.findall("m:r/m:t", _SHEET))
+
+
+def _first_tab(book: zipfile.ZipFile) -> str:
+    """Name of the part that holds the workbook's first tab; parts may be stored in another order."""
+    if "xl/workbook.xml" not in book.namelist():
+        return min(n for n in book.namelist() if re.fullmatch(r"xl/worksheets/sheet\d+\.xml", n))
+    tab = ElementTree.fromstring(book.read("xl/workbook.xml")).find("m:sheets/m:sheet", _SHEET).get(_RELATION)
+    links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    target = next(link.get("Target") for link in links if link.get("Id") == tab)
+    return target[1:] if target.startswith("/") else f"xl/{target}"
+
+
 def sheet_rows(data: bytes, kind: str) -> list[list[str | None]]:
-    """Rows of a CSV file or of the first sheet of an .xlsx workbook, as text."""
+    """Rows of a CSV file or of the first tab of an .xlsx workbook, as text; empty cells are null."""
     if kind == "csv":
         text = data.decode("utf-8-sig")
-        return [[c if c != "" else None for c in row] for row in csv.reader(io.StringIO(text))]
-    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+        return [[c if c != "" else None for c in row] for row in csv.reader(io.StringIO(text, newline=""))]
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", ns):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")))
-        sheets = sorted(n for n in z.namelist() if re.fullmatch(r"xl/worksheets/sheet\d+\.xml", n))
-        root = ElementTree.fromstring(z.read(sheets[0]))
+            shared = [_rich_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _SHEET)]
+        root = ElementTree.fromstring(z.read(_first_tab(z)))
     rows = []
-    for row in root.iter(f"{{{ns['m']}}}row"):
+    for row in root.iterfind("m:sheetData/m:row", _SHEET):
         values: dict[int, str | None] = {}
-        for c in row.findall("m:c", ns):
-            kind_ = c.get("t")
-            v = c.find("m:v", ns)
-            if kind_ == "s" and v is not None:
+        at = -1
+        for c in row.findall("m:c", _SHEET):
+            at = _cell_ref_col(c.get("r")) if c.get("r") else at + 1
+            v = c.find("m:v", _SHEET)
+            if c.get("t") == "inlineStr":
+                value = "".join(_rich_text(s) for s in c.findall("m:is", _SHEET))
+            elif c.get("t") == "s" and v is not None:
                 value = shared[int(v.text)]
-            elif kind_ == "inlineStr":
-                value = "".join(t.text or "" for t in c.iter(f"{{{ns['m']}}}t"))
             else:
                 value = v.text if v is not None else None
-            values[_cell_ref_col(c.get("r"))] = value
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
+            values[at] = value or None
+        rows.append([values.get(i) for i in range(max(values, default=-1) + 1)])
     return rows
 
 

@@ -54,3 +54,7 @@ def review_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "word_boxes")
+
+
+def catalog_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "catalog_files")
