@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +34,16 @@ def _entries(name: str | None, content: bytes | None) -> dict:
     return {"fault": None, "entries": [[row[i] if i < len(row) else None for i in at] for row in rows]}
 
 
+#: Sheets whose rows are held in Python at a time; an Arrow batch may bring thousands.
+SHEETS_AT_ONCE = 32
+
+
 @F.pandas_udf(SHEET)
-def _entries_udf(name: pd.Series, content: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_entries(n, c) for n, c in zip(name, content)], columns=SHEET.fieldNames())
+def _entries_udf(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    for names, contents in batches:
+        for start in range(0, len(names), SHEETS_AT_ONCE):
+            files = slice(start, start + SHEETS_AT_ONCE)
+            yield pd.DataFrame([_entries(n, c) for n, c in zip(names.iloc[files], contents.iloc[files])], columns=SHEET.fieldNames())
 
 
 def read_sheets(files: DataFrame) -> DataFrame:
