@@ -95,6 +95,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run ``hashes[start:end]``; runs may overlap and have any length."""
+    up, down = _power_tables(len(hashes) + 1)
+    sums = np.concatenate((np.zeros(1, _U64), np.cumsum(hashes * up[: len(hashes)], dtype=_U64)))
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(_U64))
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 

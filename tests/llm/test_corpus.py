@@ -219,32 +219,48 @@ def test_no_item_with_a_fifth_of_its_words_replaced_is_missed(spark):
     assert all(r.n_equal == len(items[r.item][1].split()) - len(items[r.item][1].split()) // 5 for r in found)
 
 
-def test_repeated_passages_equal_plain_ones(spark):
+@pytest.mark.parametrize("width", [50, 20, 6])
+def test_repeated_passages_equal_plain_ones(spark, width):
     rng = random.Random(9)
     pool = [f"{prose(k, rng.randint(1, 6)).capitalize()}{'.!?'[k % 3]}" for k in range(14)] + ["訂單。", "Heading"]
     rows = [(k, "".join(s + ("\n" if s == "Heading" else rng.choice([" ", "\n", "  "])) for s in rng.choices(pool, k=rng.choice([0, 1, 2, 5, 12])))) for k in range(150)]
+    long = [f"{prose(50 + k, 70)} " for k in range(4)]
+    rows += [(200 + k, f"{rng.choice(rows)[1]}{rng.choice(long)}{rng.choice(long)[rng.randint(0, 40):]}{rng.choice(rows)[1]}") for k in range(40)]
     rows += [(500, None), rows[3], rows[4], (None, rows[5][1])]
 
-    def units(text):
-        """Start and end of every three sentences, each of which begins with a capital or wide letter here."""
-        starts = [m.start() for m in re.finditer(r"(?<!\S)[A-Z訂]\S*", text or "")]
-        edges = [*starts, len(text or "")]
-        width = min(3, len(starts))
-        return [(edges[k], edges[k + width]) for k in range(len(starts) - width + 1)] if starts else []
-
     first, want = {}, []
     for i, text in sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0)):
-        gone = set()
-        for a, b in units(text):
-            words = tuple(lower(text[a:b]).split())
-            place = first.setdefault(words, (i, a, b))
-            if place != (i, a, b) and (place[0] != i or a >= place[2]):
-                gone.update(range(a, b))
-        want += [(str(i), text if text is None else "".join(c for k, c in enumerate(text) if k not in gone), len(gone))] * rows.count((i, text))
-    got = [(str(r.doc_id), r.text, sum(s.end - s.start for s in r.removed)) for r in repeated_passages.drop_repeated_passages(docs(spark, rows)).collect()]
+        found = list(re.finditer(r"[訂單。]|[^\s訂單。]+", text or ""))
+        words, n = [lower(m.group()) for m in found], len(found)
+        # A sentence begins with the text, a capital, a wide letter or after a mark here.
+        new = [k == 0 or k == n or found[k].group()[0] in "訂ABCDEFGHIJKLMNOPH" or words[k - 1][-1] in ".!?。" for k in range(n + 1)]
+        gone = [False] * n
+        for at in range(max(n - width, 0) + 1 if n else 0):
+            place = first.setdefault(tuple(words[at : at + width]), (i, at))
+            if place[0] != i or at >= place[1] + width:
+                gone[at : at + width] = [True] * len(gone[at : at + width])
+        cut, k = set(), 0
+        while k < n:
+            end = k
+            while end < n and gone[end]:
+                end += 1
+            if end > k:
+                a = next((x for x in range(k, k + width // 10 + 1) if new[x]), k)
+                b = next((x for x in range(end, end - width // 10 - 1, -1) if new[x]), end)
+                cut.update(range(found[a].start(), found[b].start() if b < n else len(text)))
+            k = end + 1
+        want += [(str(i), text if text is None else "".join(c for k, c in enumerate(text) if k not in cut), len(cut))] * rows.count((i, text))
+    got = [(str(r.doc_id), r.text, sum(s.end - s.start for s in r.removed)) for r in repeated_passages.drop_repeated_passages(docs(spark, rows), width).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_a_long_passage_within_a_sentence_is_found_and_short_ones_stay(spark):
+    passage, short = prose(1, 55), " ".join(f"{prose(k, 4).capitalize()}." for k in range(2, 6))
+    rows = [(k, f"{prose(10 + k, 20)} {passage} {prose(20 + k, 20)}. {short} {prose(30 + k, 20)}") for k in range(2)] + [(2, f"{prose(40, 60)}. {short}")]
+    got = {r.doc_id: r.text for r in repeated_passages.drop_repeated_passages(docs(spark, rows)).collect()}
+    assert got == {0: rows[0][1], 1: rows[1][1].replace(f"{passage} ", ""), 2: rows[2][1]}
+
+
 def test_a_passage_is_found_however_it_is_wrapped(spark):
     passage = " ".join(f"{prose(k, 12).capitalize()}." for k in range(5))
     wrapped = re.sub(r"((?:\S+ ){4}\S+) (?=[a-z])", r"\1\n", passage)
