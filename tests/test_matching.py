@@ -40,6 +40,21 @@ def test_result_does_not_depend_on_partitioning(spark):
     assert a == b
 
 
+def test_large_catalog_is_searched_in_parts(spark):
+    names = [a + b + c for a in "白青紅黃" for b in "菜豆魚肉瓜" for c in "絲片塊丁乾"]
+    candidates = M.candidates_of(M.distinct_catalog(spark.createDataFrame(
+        [("C", i, f"A{i:06d}", n) for i, n in enumerate(names)], CATALOG_ROWS)))
+    written = ["白菜", "魚片", "黃瓜絲乾", "", "zzz", "青豆"]
+    inputs = spark.createDataFrame([("C", w) for w in written], "catalog_id string, input string")
+    held = M._grouped(inputs, candidates, 2, 10)[1].groupBy("part", "bucket").count().collect()
+    assert len({r.part for r in held}) == 10 and max(r["count"] for r in held) < 30
+    found = M.search(inputs, candidates, k=3, target=2, names_at_once=10).collect()
+    for w in written:
+        best = sorted(range(len(names)), key=lambda i: (-score(w, names[i]), i))[:3]
+        rows = sorted((r.rank, r.matched_name, r.score) for r in found if r.input == w)
+        assert rows == [(i + 1, names[j], score(w, names[j])) for i, j in enumerate(best)]
+
+
 def test_route_thresholds(spark):
     df = spark.createDataFrame([(0.6,), (0.61,), (0.8,), (0.0,)], "match_score double")
     assert [r[0] for r in df.select(M.route()).collect()] == ["review", "accepted", "accepted", "review"]
