@@ -26,8 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import textscan
-from ordermill.llm.common import bound_batches, filesystem
-from ordermill.session import work_dir
+from ordermill.session import bound_batches, filesystem, work_dir
 
 MODEL_FILE = "byte_bpe_50k.json"
 #: Words in the lexicon, and the bytes of the longest; others are merged when they are met.

@@ -1,18 +1,11 @@
-"""Reading corpus tables and bounding the batches that Python workers get."""
+"""Reading corpus tables and protecting their columns."""
 
 from __future__ import annotations
 
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Most bytes of an Arrow batch: long texts come in small batches, so a worker's memory stays bounded.
-BATCH_BYTES = 8 << 20
-
-
-def bound_batches(spark: SparkSession) -> None:
-    """Limit Arrow batches by bytes; the row limit alone lets long texts fill a worker's memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+from ordermill.session import bound_batches
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -21,13 +14,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def filesystem(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system of a folder and the folder's path there, for workers that read or write files themselves."""
-    if folder.startswith("file:"):
-        folder = "/" + folder.removeprefix("file:").lstrip("/")
-    return pyarrow.fs.FileSystem.from_uri(folder)
-
-
 def packed(docs: DataFrame) -> DataFrame:
     """All columns as one struct, ``row``, so that none of them clashes with those that an operator adds."""
     return docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))

@@ -22,8 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.common import bound_batches, filesystem
-from ordermill.session import materialize, work_dir
+from ordermill.session import bound_batches, filesystem, materialize, work_dir
 
 #: An archive file is closed beyond this size.
 FILE_BYTES = 256 << 20
